@@ -39,9 +39,20 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder with a success marker exists at ``path``."""
+    """Whether a committed table exists at ``path``.
+
+    A table counts as present when its folder holds a success marker, saved
+    model metadata, or committed data files or partition folders (dynamic
+    partition overwrite does not leave a marker at the table root).  A
+    folder holding only an in-progress ``_temporary`` area does not count.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/metadata")))
+    if not fs.exists(hpath):
+        return False
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name in ("_SUCCESS", "metadata") or not name.startswith(("_", ".")):
+            return True
+    return False
