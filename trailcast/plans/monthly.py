@@ -102,17 +102,22 @@ def freshness(months: DataFrame, commits: DataFrame) -> DataFrame:
             .select("batch_month", "run_date", "first_change", F.col("first_change").isNotNull().alias("fresh")))
 
 
+def runnable_table(arrivals: DataFrame, commits: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Months ready as of ``as_of`` (default: latest arrival) with a fresh airport registry."""
+    when = latest_arrival(arrivals) if as_of is None else as_of
+    ready = readiness(arrivals, when).where(F.col("status") == "ready").select("batch_month")
+    fresh = freshness(arrivals.select("batch_month").distinct(), commits).where("fresh")
+    return ready.join(fresh.select("batch_month"), "batch_month")
+
+
 def runnable_months(ctx: JobContext, as_of: Column | None = None) -> list[str]:
     """Months that are ready as of ``as_of`` and have a fresh airport registry.
 
     The list is one entry per calendar month, so it is safe to bring to the
     driver to plan the scoring writes.
     """
-    arrivals = ctx.table("source_arrivals")
-    when = latest_arrival(arrivals) if as_of is None else as_of
-    ready = readiness(arrivals, when).where(F.col("status") == "ready").select("batch_month")
-    fresh = freshness(arrivals.select("batch_month").distinct(), ctx.table("airport_commits")).where("fresh")
-    rows = ready.join(fresh.select("batch_month"), "batch_month").orderBy("batch_month").collect()
+    rows = runnable_table(ctx.table("source_arrivals"), ctx.table("airport_commits"), as_of) \
+        .orderBy("batch_month").collect()
     return [r["batch_month"] for r in rows]
 
 
