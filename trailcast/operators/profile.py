@@ -174,24 +174,26 @@ def violin(values: DataFrame, points: int = 100) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r and pair count for every ordered pair of ``columns``.
 
-    Each unordered pair is aggregated once (rows where both are present) and
-    mirrored; r is null below two rows or when either side is constant.
+    Each row emits one (pair, a, b) entry per unordered pair and a small
+    aggregate per pair computes the co-moments over rows where both values
+    are present; the result is mirrored.  r is null below two rows or when
+    either side is constant.  Keeping four aggregates per group (instead of
+    four per pair in one wide row) keeps the plan inside whole-stage codegen.
     """
-    aggs = []
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    for i, j in pairs:
-        a = F.col(columns[i]).cast("double")
-        b = F.col(columns[j]).cast("double")
-        aggs += [F.regr_count(a, b).alias(f"n_{i}_{j}"),
-                 F.try_divide(F.regr_sxy(a, b), F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))).alias(f"r_{i}_{j}")]
-    wide = df.agg(*aggs)
-    structs = []
-    for i, j in pairs:
-        for x, y in {(i, j), (j, i)}:
-            structs.append(F.struct(F.lit(columns[x]).alias("a"), F.lit(columns[y]).alias("b"),
-                                    F.when(F.col(f"n_{i}_{j}") >= 2, F.col(f"r_{i}_{j}")).alias("r"),
-                                    F.col(f"n_{i}_{j}").cast("long").alias("n")))
-    return wide.select(_rows(structs)).select("r.*")
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(columns[i]).alias("a"), F.lit(columns[j]).alias("b"),
+                 F.col(columns[i]).cast("double").alias("x"), F.col(columns[j]).cast("double").alias("y"))
+        for i, j in pairs])).alias("p")
+    stats = (df.select(entries).select("p.*")
+             .groupBy("a", "b")
+             .agg(F.regr_count("x", "y").cast("long").alias("n"),
+                  F.try_divide(F.regr_sxy("x", "y"), F.sqrt(F.regr_sxx("x", "y") * F.regr_syy("x", "y"))).alias("r")))
+    r = F.when(F.col("n") >= 2, F.col("r"))
+    mirrored = stats.select(F.explode(F.array(
+        F.struct(F.col("a").alias("a"), F.col("b").alias("b"), r.alias("r"), F.col("n").alias("n")),
+        F.struct(F.col("b").alias("a"), F.col("a").alias("b"), r.alias("r"), F.col("n").alias("n")))).alias("m"))
+    return mirrored.select("m.*").dropDuplicates(["a", "b"])
 
 
 def feature_target_grid(df: DataFrame, features: list[str], label: str, bins: int = 50) -> DataFrame:
