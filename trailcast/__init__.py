@@ -4,7 +4,7 @@ The package lands monthly flight and aircraft files, resolves airports, derives
 the eleven model features, trains and compares regression models with Spark ML,
 profiles the labelled data and scores each batch month, in batch or as files
 arrive.  Every function takes and returns Spark DataFrames; nothing is collected
-to the driver except model parameters and one-row summaries.
+to the Spark driver except model parameters and one-row summaries.
 
 Layout:
   sources    -- table readers, CSV readers with header mapping, partitioned sinks
