@@ -170,3 +170,14 @@ def anchored_runs(hasher_of, offsets: np.ndarray, window: int, gram: int,
         anchor = at[start]
         yield lo, hasher, Runs(start, count, grams[anchor],
                                hasher.slices(start, start + count + window - 1) ^ mix((anchor - start).astype(np.uint64)))
+
+
+def bounded_slices(batches: Iterator[pa.RecordBatch], text: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, or one longer text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+        lo = 0
+        while lo < len(ends):
+            hi = max(lo + 1, int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + size, "right")))
+            yield batch.slice(lo, hi - lo)
+            lo = hi
