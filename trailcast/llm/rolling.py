@@ -132,7 +132,7 @@ class Runs(NamedTuple):
 
 
 def anchored_runs(hasher_of, offsets: np.ndarray, window: int, gram: int,
-                  tile: int = 1 << 20) -> Iterator[tuple[int, SliceHasher, Runs]]:
+                  tile: int = 1 << 17) -> Iterator[tuple[int, SliceHasher, Runs]]:
     """Cut all windows of a batch into runs with a common anchor.
 
     ``hasher_of(lo, hi)`` hashes that part of the symbols; ``offsets`` bound the
@@ -159,9 +159,8 @@ def anchored_runs(hasher_of, offsets: np.ndarray, window: int, gram: int,
         valid = np.ones(n + 1, dtype=bool)
         valid[n] = False
         edges = offsets[np.searchsorted(offsets, lo, "right") : np.searchsorted(offsets, hi + window)] - lo
-        for back in range(1, window):  # windows that would cross the end of a text
-            cross = edges - back
-            valid[cross[(cross >= 0) & (cross < n)]] = False
+        for edge in edges.tolist():  # windows that would cross the end of a text
+            valid[max(edge - window + 1, 0) : max(edge, 0)] = False
         new = valid[:n].copy()
         new[1:] &= (at[1:] != at[:-1]) | ~valid[: n - 1]
         start = np.flatnonzero(new)

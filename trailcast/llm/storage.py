@@ -19,12 +19,22 @@ def shared_path(spark: SparkSession, name: str) -> str:
     return workspace(spark, "corpus", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+#: With this setting, the shuffle files of a finished write are deleted at once.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to shared storage and read it back.
 
     This cuts the lineage and fixes values that a retry could change.  All
-    executors see the files, so losing one of them loses nothing.
+    executors see the files, so losing one of them loses nothing, and the
+    shuffle files that led to them are no longer needed.
     """
-    path = shared_path(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = shared_path(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(_CLEANUP)
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
