@@ -9,6 +9,7 @@ the rest of the text.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,11 @@ def _total(values: Column, modulus: int) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda a, v: F.pmod(a + v, F.lit(modulus)))
 
 
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with the value worked out once, however often it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
 def _sparse(hashes: Column) -> Column:
     """Sums of short hashes, dealt over ``SPARSE`` numbers by other bits of the hash."""
     return F.transform(F.sequence(F.lit(0), F.lit(SPARSE - 1)), lambda lane: _total(
@@ -37,12 +43,15 @@ def _sparse(hashes: Column) -> Column:
                     lambda h: F.pmod(F.shiftright(h, 16), F.lit(SPARSE_MODULUS - 1)) + 1), SPARSE_MODULUS))
 
 
-def multiset_vector(text: Column) -> Column:
-    """Fingerprint of a text as an array of numbers; a null text counts as an empty one."""
-    hashes = F.transform(F.split(F.coalesce(text, F.lit("")), CUTS), lambda part: F.xxhash64(part))
+def _vector(hashes: Column) -> Column:
     dense = [_total(F.transform(hashes, lambda h, i=i: F.pmod(F.xxhash64(h, F.lit(i)), F.lit(DENSE_MODULUS))), DENSE_MODULUS) for i in range(DENSE)]
     rare = F.filter(hashes, lambda h: F.pmod(F.shiftright(h, 40), F.lit(RARE)) == 0)
-    return F.concat(F.array(F.size(hashes).cast("long"), *dense), _sparse(hashes), _sparse(rare))
+    return F.concat(F.array(F.size(hashes).cast("long"), *dense), _sparse(hashes), _with(rare, _sparse))
+
+
+def multiset_vector(text: Column) -> Column:
+    """Fingerprint of a text as an array of numbers; a null text counts as an empty one."""
+    return _with(F.transform(F.split(F.coalesce(text, F.lit("")), CUTS), lambda part: F.xxhash64(part)), _vector)
 
 
 def add_vectors(a: Column, b: Column) -> Column:
