@@ -43,8 +43,12 @@ def _sparse(hashes: Column) -> Column:
                     lambda h: F.pmod(F.shiftright(h, 16), F.lit(SPARSE_MODULUS - 1)) + 1), SPARSE_MODULUS))
 
 
+def _dense(hashes: Column, lane: int) -> Column:
+    return _total(F.transform(hashes, lambda h: F.pmod(F.xxhash64(h, F.lit(lane)), F.lit(DENSE_MODULUS))), DENSE_MODULUS)
+
+
 def _vector(hashes: Column) -> Column:
-    dense = [_total(F.transform(hashes, lambda h, i=i: F.pmod(F.xxhash64(h, F.lit(i)), F.lit(DENSE_MODULUS))), DENSE_MODULUS) for i in range(DENSE)]
+    dense = [_dense(hashes, lane) for lane in range(DENSE)]
     rare = F.filter(hashes, lambda h: F.pmod(F.shiftright(h, 40), F.lit(RARE)) == 0)
     return F.concat(F.array(F.size(hashes).cast("long"), *dense), _sparse(hashes), _with(rare, _sparse))
 
