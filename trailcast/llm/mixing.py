@@ -86,8 +86,8 @@ def mix_to_targets(docs: DataFrame, targets: dict[str, dict | float], tokens: st
         rows = [(*combo, float(w)) for combo, w in zip(itertools.product(*values), weight.ravel()) if w > 0]
     kinds = [docs.schema[d].dataType.simpleString() for d in dims]
     table = docs.sparkSession.createDataFrame(rows, ", ".join([*[f"c{i} {k}" for i, k in enumerate(kinds)], "probability double"]))
-    same = [F.col(d).eqNullSafe(F.col(f"c{i}")) for i, d in enumerate(dims)]
-    joined = docs.join(F.broadcast(table), same, "left").drop(*[f"c{i}" for i in range(len(dims))])
+    same = [F.col(f"d.{d}").eqNullSafe(F.col(f"t.c{i}")) for i, d in enumerate(dims)]
+    joined = docs.alias("d").join(F.broadcast(table).alias("t"), same, "left").select("d.*", "t.probability")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(k) for k in key]), 11) / F.lit(float(2**53))
     return joined.withColumn("probability", F.coalesce("probability", F.lit(0.0))).withColumn("sampled", draw < F.col("probability"))
 

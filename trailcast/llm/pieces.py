@@ -233,9 +233,9 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str =
 
     whole = docs.where(~giant).mapInArrow(run, schema)
     prepared = F.concat(F.lit(BLANK), F.replace(F.col(text), F.lit(" "), F.lit(BLANK)))
-    keyed = docs.where(giant).withColumn("text_key", F.sha2(text, 256))
-    found = _encode_giants(keyed.select("text_key", prepared.alias("prepared")), shared, chunk)
-    giants = keyed.join(found.withColumnRenamed("ids", "found_ids"), "text_key").select(*docs.columns, F.col("found_ids").alias(into))
+    keyed = docs.where(giant).select(F.sha2(text, 256).alias("text_key"), prepared.alias("prepared"), F.struct(*docs.columns).alias("row"))
+    found = _encode_giants(keyed.select("text_key", "prepared"), shared, chunk)
+    giants = keyed.join(found, "text_key").select("row.*", F.col("ids").alias(into))
     return whole.unionByName(giants)
 
 
