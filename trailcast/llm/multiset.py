@@ -19,7 +19,7 @@ CUTS = r"\n|(?<=[.!?])\s+"
 #: The first number counts the sentences; the next ones sum a hash of each.
 DENSE = 4
 #: Then come two groups of numbers of which a sentence changes one: all sentences in the first, one in ``RARE`` in the second.
-SPARSE, RARE = 64, 16
+SPARSE, RARE = 128, 16
 DENSE_MODULUS, SPARSE_MODULUS = 2**32, 2**16
 
 
