@@ -165,7 +165,7 @@ def write_scores(ctx: JobContext, months: list[str]) -> None:
     flights = staged_flights(ctx).where(F.col("batch_month").isin(months))
     scored = score_flights(ctx, flights).select(*SCORED.fieldNames())
     write_partitioned(scored, predictions_path(ctx))
-    write_table(audit(ctx, flights), ctx.work("stage_audit", "_".join(sorted(months))[:120]))
+    write_partitioned(audit(ctx, flights), ctx.work("stage_audit", "scored_months"))
 
 
 def read_scores(ctx: JobContext, months: list[str]) -> DataFrame:
