@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from trailcast.operators.landing import with_batch_month
-from trailcast.sources.csv_files import read_aircraft_csv, read_flight_csv, read_training_csv
+from trailcast.sources.csv_files import read_aircraft_csv, read_airport_csv, read_flight_csv, read_training_csv
 
 
 def _write(folder, name, text):
@@ -21,11 +21,11 @@ def test_flight_csv_binds_by_name_and_keeps_text(spark):
     # Made-up flight rows for the test; columns reordered, one extra column.
     path = _write(folder, "flight_2025_05_0000.csv",
                   'note,Take-off Time (UTC),flight_id,origin,destination,aircraft_df_type,Date,CO2_emission,distance_flown_km\n'
-                  '"a, ""quoted"" note",06:40,FLT000,LHR,DXB,B777,2025-01-19,1593.82,5500\n'
-                  'x,0640,FLT001,NAN,JFK,b777 ,31/12/2024,oops,\n')
+                  '"a, ""quoted"" note",06:40,TEST-1,AAA,BBB,TYPE9,2025-03-04,1234.5,678\n'
+                  'x,0640,TEST-2,NAN,AAA,b777 ,31/12/2024,oops,\n')
     rows = with_batch_month(read_flight_csv(spark, path)).orderBy("flight_id").collect()
-    assert rows[0].takeoff_time == "06:40" and rows[0].origin == "LHR" and rows[0].co2_emission == 1593.82
-    assert rows[0].distance_flown_km == 5500.0 and rows[0].source_file == "flight_2025_05_0000.csv"
+    assert rows[0].takeoff_time == "06:40" and rows[0].origin == "AAA" and rows[0].co2_emission == 1234.5
+    assert rows[0].distance_flown_km == 678.0 and rows[0].source_file == "flight_2025_05_0000.csv"
     assert rows[0].batch_month == "2025_05"
     assert rows[1].takeoff_time == "0640" and rows[1].origin == "NAN" and rows[1].aircraft_df_type == "b777 "
     assert rows[1].co2_emission is None and rows[1].distance_flown_km is None
@@ -49,8 +49,14 @@ def test_training_csv_headers(spark):
               "Destination Airport,Seats,Distance OD (km),Distance Flown (km),CO2 (kgCO2e),Role,"
               "Cargo Capacity (t),Contrails (kgCO2e)\n")
     # Made-up labelled flight for the test.
-    path = _write(folder, "training.csv", header + "XJ1,Q-ABC,2023-03-15,16:02,L119L,TX-4830B,JXQC,ZKZC,"
-                                                   "76,8102,8716,19796.74,Passenger,,-1062.5\n")
+    path = _write(folder, "training.csv", header + "TEST-3,T-EST,2023-01-02,03:04,TYPE9,ENGINE9,AAAA,BBBB,"
+                                                   "10,200,300,4000.5,Passenger,,-60.25\n")
     row = read_training_csv(spark, path).first()
-    assert row.seats == 76.0 and row.cargo_capacity_t is None and row.contrails_kgco2e == -1062.5
-    assert row.flight_date == "2023-03-15"
+    assert row.seats == 10.0 and row.cargo_capacity_t is None and row.contrails_kgco2e == -60.25
+    assert row.flight_date == "2023-01-02"
+
+
+def test_airport_csv_needs_only_the_codes(spark):
+    path = _write(tempfile.mkdtemp(prefix="csv-"), "airports.csv", "iata_code,icao_code\nAAA,AAAA\n")
+    row = read_airport_csv(spark, path).first()
+    assert (row.iata_code, row.icao_code, row.airport_id, row.name) == ("AAA", "AAAA", None, None)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcast.functions import sql
-from trailcast.functions.calendar import parse_flight_date
+from trailcast.functions.hashing import unit_hash
 from trailcast.functions.text import is_complete_number
 from trailcast.operators import features as ft
 from trailcast.operators import profile as pr
@@ -130,14 +130,12 @@ def sample_training_by_month(spark: SparkSession, tables_dir: str, fraction: flo
 
     The stratum is the month of a valid flight date (invalid dates form one
     stratum); every row is kept independently with the same probability, so
-    each stratum keeps about ``fraction`` of its rows.  Spark's seeded
-    ``rand`` is repeatable for the same input files and settings.
+    each stratum keeps about ``fraction`` of its rows.  A row's place in its
+    file decides, so the same files give the same sample on any cluster.
     """
-    rows = raw_training(context(spark, tables_dir))
-    stratum = F.coalesce(F.month(parse_flight_date(F.col("flight_date"))), F.lit(0))
-    fractions = {m: fraction for m in range(13)}
-    rate = F.element_at(F.create_map(*[x for m, f in fractions.items() for x in (F.lit(m), F.lit(f))]), stratum)
-    return (rows.where(F.rand(seed) < rate)
+    rows = context(spark, tables_dir).tables.raw("training_flights")
+    place = [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
+    return (rows.where(unit_hash(place, seed) < fraction)
             .select("flight_number", "flight_date", "takeoff_time", "aircraft", "contrails_kgco2e"))
 
 

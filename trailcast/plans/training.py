@@ -153,9 +153,13 @@ def unknown_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encode_categories(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
-    """Known-category feature rows with the four labels replaced by their codes."""
+    """Flight feature rows with the four labels replaced by their codes.
+
+    Rows with a label outside the vocabulary are dropped; with ``strict`` the
+    job fails instead.
+    """
     ctx = context(spark, tables_dir)
-    return vc.encode_categories(known_category_features(spark, tables_dir), vocabulary_table(ctx), strict)
+    return vc.encode_categories(ft.flight_features(enriched_rows(ctx)), vocabulary_table(ctx), strict)
 
 
 def decode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:

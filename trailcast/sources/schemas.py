@@ -86,7 +86,7 @@ REQUIRED = {
                        "co2_emission", "distance_flown_km"],
     "aircraft_catalog": ["source_file", "aircraft_df_type", "engine_model",
                          "manufacturer", "nb_seats"],
-    "airport_registry": ["airport_id", "iata_code", "icao_code"],
+    "airport_registry": ["iata_code", "icao_code"],
     "training_flights": [f.name for f in TRAINING_FLIGHTS.fields],
     "source_arrivals": ["source", "batch_month", "file_name", "arrived_at"],
     "airport_commits": ["commit_sha", "path", "payload"],
