@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailcast.operators.quantiles import percentile, percentiles
+
 
 def pearson(a: Column, b: Column) -> Column:
     """Pearson correlation aggregate; null when either side is constant."""
@@ -28,7 +30,6 @@ def _metric_aggs(label: str, pred: str) -> list[Column]:
         F.avg(F.abs(err)).alias("mae"),
         (F.lit(1.0) - F.try_divide(sse, F.regr_syy(y, y))).alias("r2"),
         pearson(y, p).alias("pearson"),
-        F.percentile(F.abs(err), 0.5).alias("median_ae"),
     ]
 
 
@@ -45,8 +46,10 @@ def evaluation_report(scored: DataFrame, label: str = "label", pred: str = "pred
     Errors are positive numbers; the median of an even count is the mean of
     the two middle values.
     """
-    return (scored.groupBy(model).agg(*_metric_aggs(label, pred))
-            .select(F.col(model).alias("model"), "n", "rmse", "mse", "mae", "r2", "pearson", "median_ae"))
+    errors = scored.select(F.col(model).alias("model"), F.abs(F.col(label) - F.col(pred)).alias("v"))
+    medians = percentiles(errors, [0.5], by="model").select("model", F.col("q")[0].alias("median_ae"))
+    return (scored.groupBy(F.col(model).alias("model")).agg(*_metric_aggs(label, pred)).join(medians, "model", "left")
+            .select("model", "n", "rmse", "mse", "mae", "r2", "pearson", "median_ae"))
 
 
 def compare_predictions(scored: DataFrame, label: str = "label", pred: str = "prediction",
@@ -83,7 +86,7 @@ def tail_report(scored: DataFrame, label: str = "label", pred: str = "prediction
     ``truth`` (default: the distinct test rows of the first model).
     """
     base = truth if truth is not None else scored
-    t = base.agg(F.percentile(F.col(label), quantile)).scalar()
+    t = percentile(base.select(F.col(label).alias("v")), quantile)
     y, p = F.col(label), F.col(pred)
     tail = y >= t
     return (scored.groupBy(F.col(model).alias("model"))

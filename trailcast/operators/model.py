@@ -145,7 +145,9 @@ def feature_importance(spark: SparkSession, model_path: str, model: PipelineMode
     """Mean loss reduction per split of each feature, ranked, top ``top``.
 
     A node's gain is its impurity decrease per instance; times the node's
-    instance count it is the squared-error loss reduction of the split.
+    instance count it is the squared-error loss reduction of the split.  Trees
+    after the first are fitted to twice the residual, so their gains are four
+    times too large and are scaled back.
     """
     nodes = node_table(spark, model_path, model)
     n = nodes.select("treeID", F.col("nodeData.*"))
@@ -153,7 +155,7 @@ def feature_importance(spark: SparkSession, model_path: str, model: PipelineMode
     names = F.element_at(F.array(*[F.lit(c) for c in FEATURES]), F.col("split.featureIndex") + 1)
     per = (splits.groupBy(names.alias("feature"))
            .agg(F.count(F.lit(1)).alias("splits"),
-                F.avg(F.col("gain") * F.col("rawCount")).alias("gain")))
+                F.avg(F.col("gain") * F.col("rawCount") / F.when(F.col("treeID") > 0, 4).otherwise(1)).alias("gain")))
     ranked = per.withColumn("rank", F.row_number().over(
         Window.orderBy(F.desc("gain"), F.asc("feature"))).cast("int"))
     return ranked.where(F.col("rank") <= top)

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailcast.functions.text import is_complete_number
+from trailcast.operators.quantiles import percentiles
 
+QUARTILES = [0.25, 0.5, 0.75]
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -53,24 +55,25 @@ def describe_numeric(df: DataFrame, stage: str, columns: list[str] | None = None
     """count, mean, sample std, min, interpolated quartiles and max per numeric column.
 
     Over non-null, non-NaN values; everything is null for an empty column
-    and std is null below two values.  All columns are summarised in one
-    aggregate over the table.
+    and std is null below two values.  All columns but the quartiles are
+    summarised in one aggregate over the table.
     """
     cols = columns or numeric_columns(df)
-    aggs = []
+    aggs, entries = [], []
     for i, c in enumerate(cols):
         v = F.when(_present(df, c), F.col(c).cast("double"))
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-                 F.max(v).alias(f"hi{i}")]
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+        entries.append(F.struct(F.lit(c).alias("column_name"), v.alias("v")))
     wide = df.agg(*aggs)
     structs = [F.struct(F.lit(stage).alias("stage"), F.lit(c).alias("column_name"),
                         F.col(f"n{i}").alias("count"), F.col(f"m{i}").alias("mean"),
-                        F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"),
-                        F.col(f"q{i}")[0].alias("p25"), F.col(f"q{i}")[1].alias("p50"),
-                        F.col(f"q{i}")[2].alias("p75"), F.col(f"hi{i}").alias("max"))
+                        F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
                for i, c in enumerate(cols)]
-    return wide.select(_rows(structs)).select("r.*")
+    q = percentiles(df.select(_rows(entries)).select("r.*"), QUARTILES, by="column_name")
+    return (wide.select(_rows(structs)).select("r.*").join(q, "column_name", "left")
+            .select("stage", "column_name", "count", "mean", "std", "min", F.col("q")[0].alias("p25"),
+                    F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max"))
 
 
 def values_of(df: DataFrame, c: str) -> DataFrame:
@@ -130,8 +133,7 @@ def density(values: DataFrame, points: int = 200) -> DataFrame:
 
 def quartiles(values: DataFrame) -> DataFrame:
     """One row: q1, median and q3 of ``v`` by linear interpolation."""
-    q = values.agg(F.percentile("v", [0.25, 0.5, 0.75]).alias("q"))
-    return q.select(F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
+    return percentiles(values, QUARTILES).select(F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
 
 
 def box_summary(values: DataFrame) -> DataFrame:
@@ -238,8 +240,7 @@ def impact_concentration(values: DataFrame, shares: tuple[float, ...] = (0.01, 0
     quantile sketch whose rank error is at most n / ``accuracy``.
     """
     qs = [1.0 - s for s in shares]
-    t = (values.agg(F.percentile_approx("v", qs, accuracy)) if approximate
-         else values.agg(F.percentile("v", qs))).scalar()
+    t = (values.agg(F.percentile_approx("v", qs, accuracy)) if approximate else percentiles(values, qs)).scalar()
     v = F.col("v")
     aggs = [F.sum(v).alias("total")]
     for i in range(len(shares)):

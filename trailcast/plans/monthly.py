@@ -23,6 +23,7 @@ from trailcast.operators import profile as prf
 from trailcast.operators import vocabulary as vc
 from trailcast.operators.enrich import enrich_flights
 from trailcast.operators.landing import CURRENT_FLIGHTS_SQL
+from trailcast.operators.quantiles import percentile, percentiles
 from trailcast.plans.context import JobContext, context
 from trailcast.plans.flights import aircraft_rows, staged_flights, valid_airport_table
 from trailcast.plans.training import feature_table, known_features, score_rows, vocabulary_table
@@ -262,12 +263,13 @@ def prediction_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
     ctx = context(spark, tables_dir)
     from trailcast.plans.training import score_features
     scored = score_features(spark, tables_dir)
-    label_p97 = prf.values_of(feature_table(ctx), ft.LABEL).agg(F.percentile("v", 0.97)).scalar()
+    label_p97 = percentile(prf.values_of(feature_table(ctx), ft.LABEL), 0.97)
     p = F.col(ft.PREDICTION)
+    spread = percentiles(scored.select("batch_month", p.alias("v")), [0.5, 0.97], by="batch_month")
     return (scored.groupBy("batch_month")
             .agg(F.count(F.lit(1)).alias("n"), F.avg(p).alias("mean_pred"),
-                 F.percentile(p, [0.5, 0.97]).alias("q"),
                  F.avg((p > label_p97).cast("double")).alias("share_above"))
+            .join(spread, "batch_month")
             .select("batch_month", "n", "mean_pred", F.col("q")[0].alias("p50_pred"),
                     F.col("q")[1].alias("p97_pred"), "share_above"))
 

@@ -11,6 +11,7 @@ from trailcast.functions.text import is_complete_number
 from trailcast.operators import features as ft
 from trailcast.operators import profile as pr
 from trailcast.operators import vocabulary as vc
+from trailcast.operators.quantiles import percentile
 from trailcast.plans.context import context
 from trailcast.plans.training import clean_rows, feature_table, raw_training, vocabulary_table
 from trailcast.sources import schemas
@@ -108,7 +109,7 @@ def season_hour_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean label per (month, take-off hour) and the share above the label's 97th percentile."""
     rows = feature_table(context(spark, tables_dir)).where(
         F.col("month").isNotNull() & F.col("takeoff_hour").isNotNull() & is_complete_number(F.col(ft.LABEL)))
-    t = rows.agg(F.percentile(ft.LABEL, 0.97)).scalar()
+    t = percentile(rows.select(F.col(ft.LABEL).alias("v")), 0.97)
     return (rows.groupBy("month", "takeoff_hour")
             .agg(F.count(F.lit(1)).alias("n"), F.avg(ft.LABEL).alias("mean_impact"),
                  F.avg((F.col(ft.LABEL) >= t).cast("double")).alias("share_large")))
