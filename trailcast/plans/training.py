@@ -76,17 +76,22 @@ def model_path(ctx: JobContext, settings: md.BoostedTreeSettings = DEFAULT_SETTI
     return ctx.work("model", f"boosted_trees_{settings.key()}")
 
 
+def roundtrip_path(ctx: JobContext, settings: md.BoostedTreeSettings = DEFAULT_SETTINGS) -> str:
+    """Test rows as scored by the model when it was trained and by its saved copy."""
+    return f"{model_path(ctx, settings)}_roundtrip"
+
+
 def trained_model(ctx: JobContext, settings: md.BoostedTreeSettings = DEFAULT_SETTINGS) -> PipelineModel:
     """The saved boosted-tree pipeline, trained and saved on first use.
 
     After saving, the model is reloaded and must predict exactly as the one
     in memory on the test side, otherwise the job fails.
     """
-    path = model_path(ctx, settings)
+    path, compared = model_path(ctx, settings), roundtrip_path(ctx, settings)
     with _LOCK:
         if path in _MODELS:
             return _MODELS[path]
-        if path_exists(ctx.spark, path):
+        if path_exists(ctx.spark, path) and path_exists(ctx.spark, compared):
             _MODELS[path] = PipelineModel.load(path)
             return _MODELS[path]
         labels = vc.vocabulary_labels(vocabulary_table(ctx))
@@ -94,7 +99,8 @@ def trained_model(ctx: JobContext, settings: md.BoostedTreeSettings = DEFAULT_SE
         model = md.fit_model(train_side(ctx), labels, est)
         model.write().overwrite().save(path)
         reloaded = PipelineModel.load(path)
-        mismatches = roundtrip_rows(model, reloaded, test_side(ctx)).where(
+        write_table(roundtrip_rows(model, reloaded, test_side(ctx)), compared)
+        mismatches = ctx.spark.read.parquet(compared).where(
             ~F.col("prediction_before").eqNullSafe(F.col("prediction_after"))).limit(1).count()
         if mismatches:
             raise RuntimeError(f"reloaded model at {path} predicts differently from the trained one")
@@ -197,12 +203,10 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test rows scored by the in-memory model and by the saved-then-loaded one."""
+    """Test rows scored by the model in memory when it was trained, and by the saved-then-loaded one."""
     ctx = context(spark, tables_dir)
-    labels = vc.vocabulary_labels(vocabulary_table(ctx))
-    saved = trained_model(ctx)
-    in_memory = PipelineModel(stages=[*md.preparation_stages(labels), saved.stages[-1]])
-    return roundtrip_rows(in_memory, PipelineModel.load(model_path(ctx)), test_side(ctx))
+    trained_model(ctx)
+    return spark.read.parquet(roundtrip_path(ctx))
 
 
 def score_features(spark: SparkSession, tables_dir: str) -> DataFrame:
