@@ -35,8 +35,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 
 def sample_towards_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Sample documents so that sources and languages get flatter shares."""
-    return mixing.mixed(docs).where("sampled").select(*docs.columns)
+    """Sample documents so that sources and languages get flatter shares; those of rare ones can come out repeatedly."""
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return mixing.mixed(docs).where("sampled").withColumn("copy_", copies).select(*docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

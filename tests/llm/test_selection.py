@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.rows import corpus, frame
 from trailcast.llm.boilerplate import remove_boilerplate
-from trailcast.llm.mixing import mix_to_targets
+from trailcast.llm.mixing import PRODUCTION_BUDGET, mix_to_targets, mixed
 from trailcast.llm.quality import QualityModel, assess, fit_quality_model
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -75,6 +75,28 @@ def test_sampled_tokens_meet_the_targets(spark):
     assert mixed.agg(F.max("probability")).first()[0] == pytest.approx(1)
 
 
+def test_one_rare_document_hardly_changes_the_sample(spark):
+    columns = "doc_id long, source string, lang string, text string"
+    docs = spark.createDataFrame([(i, "web" if i % 4 else "books", "en", "some words " * 50) for i in range(4000)], columns)
+    rare = spark.createDataFrame([(-1, "diary", "fo", "other words " * 5)], columns)
+    for table in (docs, docs.union(rare)):
+        found = mixed(table)
+        share = found.agg(F.sum(F.col("copies") * F.col("n_words")) / F.sum("n_words")).first()[0]
+        assert share == pytest.approx(PRODUCTION_BUDGET, abs=0.03)
+    assert found.where("doc_id = -1 and copies > 1 and sampled and probability = 1").count() == 1
+
+
+def test_small_categories_are_repeated_to_meet_the_targets(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 20 == 0, "rare").otherwise("web").alias("source"),
+                                      (F.col("id") % 7).alias("tokens"))
+    found = mix_to_targets(docs, {"source": {"rare": 1, "web": 3}}, "tokens", ["doc_id"], budget=0.5)
+    total = docs.agg(F.sum("tokens")).first()[0]
+    shares = {r[0]: r[1] / total for r in found.groupBy("source").agg(F.sum(F.col("copies") * F.col("tokens"))).collect()}
+    assert shares == pytest.approx({"rare": 0.125, "web": 0.375}, abs=0.01)
+    copies = found.where("source = 'rare'").select((F.col("tokens") > 0).alias("filled"), "copies").distinct().collect()
+    assert sorted(map(tuple, copies)) == [(False, 1), (True, 2), (True, 3)]
+
+
 def test_mixing_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None), (None, "a", 0), (3, "a", 5), (3, "a", 5)], "doc_id long, source string, tokens long")
     found = mix_to_targets(docs, {"source": 0.5}, "tokens", ["doc_id"]).collect()

@@ -15,10 +15,12 @@ MAX_CELLS = 1_000_000
 #: Keyword rules for topics; the first that matches decides.
 TOPICS = {
     "legal": r"(?i)licen[cs]e|copyright|all rights reserved",
-    "contact": r"[\w.+-]+@[\w-]+\.\w+|\+\d[\d ()-]{7,}\d",
+    "contact": r"[\w.+-]@[\w-]+\.\w|\+\d[\d ()-]{7,}\d",
 }
 #: Target shares are the token shares to this power, made to sum to one: below 1, large categories shrink.
 PRODUCTION_FLATTENING = {"source": 0.7, "lang": 0.8, "topic": 1.0}
+#: Tokens to sample, as a share of all tokens.
+PRODUCTION_BUDGET = 0.75
 
 
 def topic_of(text: Column, rules: dict[str, str] = TOPICS) -> Column:
@@ -55,18 +57,24 @@ def _target(values: list, shares: np.ndarray, wanted: dict | float) -> np.ndarra
     return target / target.sum()
 
 
-def mix_to_targets(docs: DataFrame, targets: dict[str, dict | float], tokens: str, key: list[str], seed: int = 0) -> DataFrame:
-    """Add ``probability`` and ``sampled`` to every row so that sampled tokens meet the target shares.
+def mix_to_targets(docs: DataFrame, targets: dict[str, dict | float], tokens: str, key: list[str], seed: int = 0,
+                   budget: float | None = None) -> DataFrame:
+    """Add ``probability``, ``copies`` and ``sampled`` to every row so that sampled tokens meet the target shares.
 
     ``targets`` gives for each category column either shares by value (values
-    left out get none) or a power that flattens the shares found.  The
-    probabilities are as large as they can be with none above 1.  The hash of
-    ``key`` and ``seed`` decides, so a rerun samples the same rows and repeated
-    rows share their fate.  Null is a category of its own.  Rows of a
-    combination without any tokens are not sampled; an empty table stays empty.
+    left out get none) or a power that flattens the shares found.  ``budget``
+    is the number of tokens to sample, as a share of all tokens.  Categories
+    with fewer tokens than their part of it are repeated: each row is taken
+    ``copies`` times, as often as all need it and for some rows once more.
+    Rows without tokens are taken once at most.  Without a budget, as much is
+    sampled as can be without repeats, which the rarest category may make very little.
+
+    The hash of ``key`` and ``seed`` decides, so a rerun samples the same rows
+    and repeated rows share their fate.  Null is a category of its own.  Rows
+    of a combination without any tokens are not sampled; an empty table stays empty.
     """
     dims = list(targets)
-    docs = docs.drop("probability", "sampled")
+    docs = docs.drop("probability", "copies", "sampled")
     cells = docs.groupBy(*dims).agg(F.sum(tokens).alias("tokens")).where("tokens > 0").limit(MAX_CELLS + 1).collect()
     if len(cells) > MAX_CELLS:
         raise ValueError(f"more than {MAX_CELLS} combinations of {', '.join(dims)}")
@@ -82,26 +90,29 @@ def mix_to_targets(docs: DataFrame, targets: dict[str, dict | float], tokens: st
         shares = [cube.sum(axis=tuple(a for a in range(cube.ndim) if a != i)) / cube.sum() for i in range(cube.ndim)]
         fitted = rake(cube, [_target(v, s, targets[d]) for d, v, s in zip(dims, values, shares)])
         weight = np.divide(fitted, cube, out=np.zeros_like(cube), where=cube > 0)
-        weight /= weight.max()
+        weight *= 1 / weight.max() if budget is None else budget * cube.sum() / fitted.sum()
         rows = [(*combo, float(w)) for combo, w in zip(itertools.product(*values), weight.ravel()) if w > 0]
     kinds = [docs.schema[d].dataType.simpleString() for d in dims]
-    table = docs.sparkSession.createDataFrame(rows, ", ".join([*[f"c{i} {k}" for i, k in enumerate(kinds)], "probability double"]))
+    table = docs.sparkSession.createDataFrame(rows, ", ".join([*[f"c{i} {k}" for i, k in enumerate(kinds)], "weight double"]))
     same = [F.col(f"d.{d}").eqNullSafe(F.col(f"t.c{i}")) for i, d in enumerate(dims)]
-    joined = docs.alias("d").join(F.broadcast(table).alias("t"), same, "left").select("d.*", "t.probability")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(k) for k in key]), 11) / F.lit(float(2**53))
-    return joined.withColumn("probability", F.coalesce("probability", F.lit(0.0))).withColumn("sampled", draw < F.col("probability"))
+    weight = F.coalesce("t.weight", F.lit(0.0))
+    wanted = F.when(F.col(f"d.{tokens}") > 0, weight).otherwise(F.least(weight, F.lit(1.0)))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(f"d.{k}") for k in key]), 11) / F.lit(float(2**53))
+    copies = F.floor(wanted) + (draw < wanted - F.floor(wanted)).cast("long")
+    return docs.alias("d").join(F.broadcast(table).alias("t"), same, "left").select(
+        "d.*", F.least(wanted, F.lit(1.0)).alias("probability"), copies.alias("copies"), (copies > 0).alias("sampled"))
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """Documents with their topic, number of words, sampling probability and whether they are sampled.
+    """Documents with their topic, number of words, sampling probability and how many copies are sampled.
 
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``; a null text has no words.
     """
     counted = docs.withColumn("topic", topic_of(F.coalesce("text", F.lit("")))) \
         .withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"))
-    return mix_to_targets(counted, PRODUCTION_FLATTENING, "n_words", ["doc_id"])
+    return mix_to_targets(counted, PRODUCTION_FLATTENING, "n_words", ["doc_id"], budget=PRODUCTION_BUDGET)
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sampling probability and decision of every document, towards flatter shares of sources and languages."""
-    return mixed(documents(spark, tables_dir)).select("doc_id", "source", "lang", "topic", "n_words", "probability", "sampled")
+    """Sampling probability and number of copies of every document, towards flatter shares of sources and languages."""
+    return mixed(documents(spark, tables_dir)).select("doc_id", "source", "lang", "topic", "n_words", "probability", "copies", "sampled")
