@@ -54,9 +54,21 @@ def test_boilerplate_goes_only_where_it_is_widespread(spark):
     docs = spark.createDataFrame(rows, "doc_id long, source string, text string").withColumn("removed_lines", F.lit("replaced"))
     found = {r.doc_id: r for r in remove_boilerplate(docs).collect()}
     assert found.keys() == {r[0] for r in rows}
+    assert (found[200].removed_lines, found[200].text) == (1, "")
     for i, _, text in rows:
-        assert found[i].removed_lines == (i < 10)
-        assert found[i].text == (text.split("\n")[1] if i < 10 else text)
+        if i != 200:
+            assert found[i].removed_lines == (i < 10)
+            assert found[i].text == (text.split("\n")[1] if i < 10 else text)
+
+
+def test_boilerplate_goes_whatever_its_share_but_copies_keep_their_own_lines(spark):
+    menu = "\n".join(f"Entry {k} of a menu on every site" for k in range(8))
+    copied = "A story that many sites have copied\nAnd how the story ends after all"
+    rows = [(i, f"site{i}", f"{menu}\nOwn words {i}") for i in range(10)] + [(20 + i, f"site{i}", copied) for i in range(15)]
+    rows += [(40 + i, "site3", f"A story that many sites have copied\nWhat site 3 says of it, part {i}") for i in range(12)]
+    found = {r.doc_id: r for r in remove_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    for i, _, text in rows:
+        assert (found[i].removed_lines, found[i].text) == ((8, f"Own words {i}") if i < 10 else (0, text))
 
 
 def test_sampled_tokens_meet_the_targets(spark):

@@ -7,14 +7,12 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailcast.llm.storage import documents
+from trailcast.llm.storage import documents, materialize
 
 #: A line on this many distinct sites is boilerplate.
 MIN_SITES = 10
 #: Shorter lines are common by chance and stay.
 MIN_CHARS = 20
-#: A text of which boilerplate makes up more than this share is a copy or a notice of its own, and stays whole.
-MAX_SHARE = 0.5
 #: Size of the sketches as a power of two, and its relative standard error.
 SKETCH_BITS = 12
 SKETCH_ERROR = 1.04 / math.sqrt(2**SKETCH_BITS)
@@ -25,40 +23,45 @@ def _line_key(line: Column) -> Column:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """Keys of lines found on ``min_sites`` or more distinct sites, from rows ``(line, site)``.
+    """Rows of ``lines`` whose line is on ``min_sites`` or more distinct sites, from rows ``(line, site, text_key)``.
 
-    HyperLogLog sketches of each line's sites merge by aggregation.  Lines
-    whose estimate lies within four standard errors of the limit are counted exactly.
+    A text that several sites have counts as one site of its own, so that
+    copies of a text do not make its lines widespread.  HyperLogLog sketches
+    of each line's sites merge by aggregation and rule out most lines; those
+    whose estimate is no more than four standard errors below the limit are counted exactly.
     """
-    margin = 4 * SKETCH_ERROR * min_sites + 1
-    spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites")) \
-        .where(F.col("sites") >= min_sites - margin)
-    near = spread.where(F.col("sites") <= min_sites + margin).select("line")
-    exact = lines.join(near, "line", "left_semi").distinct().groupBy("line").agg(F.count("site").alias("sites")) \
-        .where(F.col("sites") >= min_sites)
-    return spread.where(F.col("sites") > min_sites + margin).select("line").union(exact.select("line"))
+    least = min_sites - 4 * SKETCH_ERROR * min_sites - 1
+    likely = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites")) \
+        .where(F.col("sites") >= least)
+    rows = materialize(lines.join(likely.select("line"), "line", "left_semi"), "likely-boilerplate")
+    sites = rows.groupBy("line").agg(F.count_distinct("site").alias("sites"))
+    origin = F.when(F.col("first") == F.col("last"), F.xxhash64("first")).when(F.col("first").isNotNull(), F.col("text_key"))
+    origins = rows.groupBy("line", "text_key").agg(F.min("site").alias("first"), F.max("site").alias("last")) \
+        .groupBy("line").agg(F.count_distinct(origin).alias("origins"))
+    spread = sites.join(origins, "line").where(F.least("sites", "origins") >= min_sites)
+    return rows.join(spread.select("line"), "line", "left_semi")
 
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", min_sites: int = MIN_SITES) -> DataFrame:
     """Take boilerplate lines out of ``text``; all rows and other columns stay, and ``removed_lines`` counts them.
 
-    Lines are compared without blanks at their ends.  Null texts stay null, a
-    null site counts as none.  What is removed depends on a row's text alone,
-    so repeated rows stay equal.  An existing ``removed_lines`` is replaced.
+    Lines are compared without blanks at their ends.  A text of nothing but
+    boilerplate becomes empty.  Null texts stay null, a null site counts as
+    none.  What is removed depends on a row's text alone, so repeated rows
+    stay equal.  Only exact copies count as one text: lines that slightly
+    changed copies share can be widespread.  An existing ``removed_lines`` is replaced.
     """
     keyed = docs.drop("removed_lines").withColumn("text_key_", F.xxhash64(text))
-    lines = keyed.select("text_key_", F.col(site).cast("string").alias("site"),
+    lines = keyed.select(F.col("text_key_").alias("text_key"), F.col(site).cast("string").alias("site"),
                          F.explode(F.array_distinct(F.transform(F.split(text, "\n"), _line_key))).alias("line")) \
         .where("line is not null")
-    spread = widespread_lines(lines.select("line", "site"), min_sites)
-    found = lines.select("text_key_", "line").join(spread, "line").groupBy("text_key_").agg(F.collect_set("line").alias("boilerplate_"))
+    found = widespread_lines(lines, min_sites).groupBy(F.col("text_key").alias("text_key_")).agg(F.collect_set("line").alias("boilerplate_"))
     split = F.split(text, "\n")
     kept = F.filter(split, lambda line: ~F.coalesce(F.array_contains("boilerplate_", _line_key(line)), F.lit(False)))
     joined = keyed.join(found, "text_key_", "left").withColumn("kept_", F.when(F.col("boilerplate_").isNotNull(), kept))
-    shorter = F.array_join("kept_", "\n")
-    applies = F.coalesce(F.length(shorter) >= (1 - MAX_SHARE) * F.length(text), F.lit(False))
+    applies = F.col("kept_").isNotNull()
     return (joined.withColumn("removed_lines", F.when(applies, F.size(split) - F.size("kept_")).otherwise(0).cast("long"))
-            .withColumn(text, F.when(applies, shorter).otherwise(F.col(text)))
+            .withColumn(text, F.when(applies, F.array_join("kept_", "\n")).otherwise(F.col(text)))
             .select(*docs.drop("removed_lines").columns, "removed_lines"))
 
 
