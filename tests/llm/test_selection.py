@@ -71,6 +71,12 @@ def test_boilerplate_goes_whatever_its_share_but_copies_keep_their_own_lines(spa
         assert (found[i].removed_lines, found[i].text) == ((8, f"Own words {i}") if i < 10 else (0, text))
 
 
+def test_short_lines_are_boilerplate_too_but_blank_ones_are_not(spark):
+    rows = [(i, f"site{i}", f"Home\n\n \t\nOwn words {i}\nLog in\r") for i in range(10)]
+    found = remove_boilerplate(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()
+    assert {(r.doc_id, r.removed_lines, r.text) for r in found} == {(i, 2, f"\n \t\nOwn words {i}") for i in range(10)}
+
+
 def test_sampled_tokens_meet_the_targets(spark):
     docs = spark.range(60_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 7, "web").when(F.col("id") % 10 < 9, "books").alias("source"),

@@ -11,15 +11,16 @@ from trailcast.llm.storage import documents, materialize
 
 #: A line on this many distinct sites is boilerplate.
 MIN_SITES = 10
-#: Shorter lines are common by chance and stay.
-MIN_CHARS = 20
+#: Characters that make no difference at the ends of a line.
+BLANKS = " \t\r\f\v"
 #: Size of the sketches as a power of two, and its relative standard error.
 SKETCH_BITS = 12
 SKETCH_ERROR = 1.04 / math.sqrt(2**SKETCH_BITS)
 
 
 def _line_key(line: Column) -> Column:
-    return F.when(F.length(F.trim(line)) >= MIN_CHARS, F.xxhash64(F.trim(line)))
+    bare = F.trim(line, F.lit(BLANKS))
+    return F.when(bare != "", F.xxhash64(bare))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -45,7 +46,7 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
 def remove_boilerplate(docs: DataFrame, site: str = "source", text: str = "text", min_sites: int = MIN_SITES) -> DataFrame:
     """Take boilerplate lines out of ``text``; all rows and other columns stay, and ``removed_lines`` counts them.
 
-    Lines are compared without blanks at their ends.  A text of nothing but
+    Lines are compared without blanks at their ends; blank lines stay.  A text of nothing but
     boilerplate becomes empty.  Null texts stay null, a null site counts as
     none.  What is removed depends on a row's text alone, so repeated rows
     stay equal.  Only exact copies count as one text: lines that slightly
