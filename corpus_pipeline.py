@@ -28,10 +28,17 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    firsts = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of each group of near duplicates.
+
+    It is the one with the least id; rows without an id come last, and any one
+    of several rows with that id stays.
+    """
+    # written out, so that a retry gives every row the same key
+    keyed = materialize(docs.withColumn("row_key_", F.monotonically_increasing_id()), "row-keys")
+    groups = simhash.near_duplicates(keyed, doc_id="row_key_").select(F.col("doc_id").alias("row_key_"), "component_id")
+    firsts = (keyed.select("row_key_", "doc_id").join(groups, "row_key_").groupBy("component_id")
+              .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key_")).alias("first")))
+    return keyed.join(firsts.select("first.row_key_"), "row_key_", "left_semi").select(*docs.columns)
 
 
 def sample_towards_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

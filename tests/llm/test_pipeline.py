@@ -1,6 +1,7 @@
 """The corpus pipeline from end to end."""
 
 import corpus_pipeline
+from tests.llm.rows import frame
 
 
 def check(spark, tables_dir):
@@ -18,3 +19,10 @@ def test_odd_tables(spark, odd):
 
 def test_small_tables(spark, sf001):
     check(spark, sf001)
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(60)) for word in ("oak", "tin", "river", "lamp")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (5, texts[2]), (5, texts[2]), (5, texts[3]), (3, texts[3]), (None, texts[3])]
+    found = corpus_pipeline.keep_one_of_near_duplicates(spark, frame(spark, rows), "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(None, texts[0]), (None, texts[1]), (5, texts[2]), (3, texts[3])], key=str)
