@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.rows import corpus, frame
-from trailcast.llm.pieces import PieceCodec, decode_pieces, encode_pieces, production_model
+from trailcast.llm.pieces import PieceCodec, boundary_states, decode_pieces, encode_pieces, max_plus, production_model
 from trailcast.llm.storage import shared_path
 from trailcast.llm.token_records import production_tokenizer, read_token_records, write_token_records
 
@@ -54,5 +54,20 @@ def test_chunks_give_as_good_a_split_as_the_whole(spark):
         assert (r.text_key, r.prepared) == ("kept", 1)
 
 
+def test_blocks_settle_the_same_states_as_the_whole():
+    matrices = list(np.random.default_rng(3).integers(-10**9, 0, (7, 5, 5)))
+    ends = boundary_states([max_plus(max_plus(*matrices[:2]), matrices[2]), max_plus(max_plus(*matrices[3:5]), max_plus(*matrices[5:]))])
+    inside = boundary_states(matrices[:3], *ends[:2]) + boundary_states(matrices[3:], *ends[1:])[1:]
+    assert inside == boundary_states(matrices)
+
+
+def test_long_texts_in_small_blocks(spark):
+    codec, text = PieceCodec(production_model()), "some words without an end, " * 60 + "x" * 900
+    wanted = codec.encode_prepared([codec.prepare(text)])[0]
+    [found] = encode_pieces(frame(spark, [(1, text)]), production_model(), chunk=codec.longest + 40, block=3).collect()
+    assert score(codec, found.ids) == score(codec, wanted)
+    assert codec.decode(found.ids) == text
+
+
 def test_no_rows(spark):
     assert encode_pieces(frame(spark, []), production_model()).count() == 0

@@ -5,15 +5,16 @@ sum of piece scores.  Ordinary texts are encoded whole.  A giant text is cut
 into chunks that are worked on in parallel: each yields a matrix of the best
 score from every way to enter it to every way to leave it (how far a piece
 hangs over the boundary).  Such matrices combine by the max-plus product,
-which is associative; that settles the state at each boundary, and then every
-chunk finds its own part of the best split.
+which is associative: blocks of neighbouring chunks are combined in parallel,
+the few blocks of a text settle the states between them, and each block those
+between its chunks.  Then every chunk finds its own part of the best split.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ from trailcast.llm.storage import documents, materialize
 
 #: Longer texts, in characters, are cut into chunks of this length.
 CHUNK = 16_384
+#: Neighbouring chunks that one task combines.
+BLOCK = 256
 #: Sentinel for "no split leads here"; scores are whole numbers far above it.
 NONE = -(2**52)
 #: Stands for a blank in pieces.
@@ -168,18 +171,18 @@ def max_plus(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a[:, :, None] + b[None, :, :]).max(axis=1), NONE)
 
 
-def boundary_states(matrices: list[np.ndarray]) -> list[int]:
-    """State at each boundary of the best way through all chunks, from state 0 to state 0."""
-    reach = [matrices[0][:1]]
+def boundary_states(matrices: list[np.ndarray], entry: int = 0, leaves: int = 0) -> list[int]:
+    """State at each boundary of the best way through all chunks, from state ``entry`` to state ``leaves``."""
+    reach = [matrices[0][entry : entry + 1]]
     for matrix in matrices[1:]:
         reach.append(max_plus(reach[-1], matrix))
-    states = [0]
+    states = [leaves]
     for before, matrix in zip(reach[-2::-1], matrices[:0:-1]):
         states.append(int(np.argmax(before[0] + matrix[:, states[-1]])))
-    return [0, *reversed(states)]
+    return [entry, *reversed(states)]
 
 
-def _encode_giants(giants: DataFrame, model, chunk: int) -> DataFrame:
+def _encode_giants(giants: DataFrame, model, chunk: int, block: int) -> DataFrame:
     """Ids of each distinct prepared text: columns ``text_key`` and ``ids``."""
     longest = _codec(model.value).longest
     if chunk < longest:
@@ -197,9 +200,21 @@ def _encode_giants(giants: DataFrame, model, chunk: int) -> DataFrame:
             codec = _codec(model.value)
             yield f[["text_key", "at"]].assign(matrix=[codec.transfer(b, a).tobytes() for b, a in zip(f["body"], f["ahead"])])
 
-    def settle(f: pd.DataFrame) -> pd.DataFrame:
+    def matrices_of(f: pd.DataFrame) -> list[np.ndarray]:
+        return [np.frombuffer(m, dtype=np.int64).reshape(longest, longest) for m in f["matrix"]]
+
+    def combine(f: pd.DataFrame) -> pd.DataFrame:
+        matrix = reduce(max_plus, matrices_of(f.sort_values("at")))
+        return f[["text_key", "block"]].head(1).assign(matrix=[matrix.tobytes()])
+
+    def settle_blocks(f: pd.DataFrame) -> pd.DataFrame:
+        f = f.sort_values("block")
+        states = boundary_states(matrices_of(f))
+        return f[["text_key", "block"]].assign(entry=states[:-1], leaves=states[1:])
+
+    def settle_chunks(f: pd.DataFrame) -> pd.DataFrame:
         f = f.sort_values("at")
-        states = boundary_states([np.frombuffer(m, dtype=np.int64).reshape(longest, longest) for m in f["matrix"]])
+        states = boundary_states(matrices_of(f), int(f["entry"].iat[0]), int(f["leaves"].iat[0]))
         return f[["text_key", "at"]].assign(entry=states[:-1], leaves=states[1:])
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -207,18 +222,23 @@ def _encode_giants(giants: DataFrame, model, chunk: int) -> DataFrame:
             codec = _codec(model.value)
             yield f[["text_key", "at"]].assign(ids=[codec.encode_chunk(*r) for r in zip(f["body"], f["ahead"], f["entry"], f["leaves"])])
 
-    states = chunks.mapInPandas(transfer, "text_key string, at int, matrix binary") \
-        .groupBy("text_key").applyInPandas(settle, "text_key string, at int, entry int, leaves int")
+    matrices = materialize(chunks.mapInPandas(transfer, "text_key string, at int, matrix binary")
+                           .withColumn("block", F.floor(F.col("at") / block).cast("int")), "transfers")
+    blocks = matrices.groupBy("text_key", "block").applyInPandas(combine, "text_key string, block int, matrix binary") \
+        .groupBy("text_key").applyInPandas(settle_blocks, "text_key string, block int, entry int, leaves int")
+    states = matrices.join(blocks, ["text_key", "block"]).groupBy("text_key", "block") \
+        .applyInPandas(settle_chunks, "text_key string, at int, entry int, leaves int")
     return (chunks.join(states, ["text_key", "at"]).mapInPandas(encode, "text_key string, at int, ids array<int>")
             .groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("all"))
             .select("text_key", F.flatten("all.ids").alias("ids")))
 
 
-def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str = "ids", chunk: int = CHUNK) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str = "ids", chunk: int = CHUNK,
+                  block: int = BLOCK) -> DataFrame:
     """Add the piece ids of every text as column ``into``, which replaces one of that name.
 
     Null and empty texts have no ids.  Equal texts have equal ids.  All rows
-    and other columns stay; ``chunk`` changes only how the work is divided.
+    and other columns stay; ``chunk`` and ``block`` change only how the work is divided.
     """
     docs = docs.drop(into)
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -234,7 +254,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str =
     whole = docs.where(~giant).mapInArrow(run, schema)
     prepared = F.concat(F.lit(BLANK), F.replace(F.col(text), F.lit(" "), F.lit(BLANK)))
     keyed = docs.where(giant).select(F.sha2(text, 256).alias("text_key"), prepared.alias("prepared"), F.struct(*docs.columns).alias("row"))
-    found = _encode_giants(keyed.select("text_key", "prepared"), shared, chunk)
+    found = _encode_giants(keyed.select("text_key", "prepared"), shared, chunk, block)
     giants = keyed.join(found, "text_key").select("row.*", F.col("ids").alias(into))
     return whole.unionByName(giants)
 
