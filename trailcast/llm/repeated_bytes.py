@@ -1,8 +1,8 @@
 """Removal of long byte strings that the corpus holds more than once.
 
-The suffixes of all texts are sorted only as far as the window reaches, by
-passes over their most significant parts; suffixes that are equal so far are
-exactly the repeated windows.
+Windows are compared by 64-bit hashes, not byte by byte.  They travel in runs
+that share the part with the least hash, which are sorted by the hashes of
+that part and of their content; windows with equal hashes count as repeated.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from trailcast.llm.repeats import Windows, byte_symbols, covered, repeated_windo
 from trailcast.llm.rolling import bounded_slices, text_buffer
 from trailcast.llm.storage import documents
 
-#: Bytes of a string that counts as repeated, and of the part by which strings are sorted first.
+#: Bytes of a string that counts as repeated, and of the part whose hash they are sorted by first.
 WINDOW, FIRST_PART = 100, 32
 
 
