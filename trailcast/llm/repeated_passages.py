@@ -1,9 +1,10 @@
 """Removal of word passages that an earlier document already has.
 
-Every window of words is an edge of the corpus's De Bruijn graph, from its
-first words to its last.  Stretches of edges that do not branch are compacted
-and compared as one; only where paths part are single edges compared.  The
-positions in their documents then join the repeated edges into passages.
+Windows of words are compared by 64-bit hashes.  Neighbouring windows travel
+in runs that share the part with the least hash, and are compared one by one
+only where runs with the same part differ.  The positions in their documents
+then join the repeated windows into passages; equal hashes count as equal
+words, and the texts themselves are not compared again.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from trailcast.llm.repeats import Windows, covered, repeated_windows, word_symbo
 from trailcast.llm.rolling import bounded_slices, text_buffer, word_buffer
 from trailcast.llm.storage import documents
 
-#: Words of an edge, and of the part that a compacted stretch shares.
+#: Words of a window, and of the part that a run of them shares.
 WINDOW, SHARED_PART = 13, 4
 
 
