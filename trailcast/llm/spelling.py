@@ -83,6 +83,12 @@ def lookup_keys(word: str, frequency: dict[str, int]) -> tuple[set[str], set[str
     return asks, found
 
 
+def letter_set(word: str) -> int:
+    """The letters of a word as bits of a signed number; one edit changes two of them at most."""
+    bits = sum({1 << ord(c) % 64 for c in word})
+    return bits - (1 << 64) if bits >> 63 else bits
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs of near words, each both ways: ``word`` and ``near``.
 
@@ -94,15 +100,16 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(word, key, asks) for word in batch.column("word").to_pylist()
+            rows = [(word, letters, key, asks) for word in batch.column("word").to_pylist() for letters in [letter_set(word)]
                     for asks, keys_ in zip((True, False), lookup_keys(word, frequency)) for key in keys_]
-            columns = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.bool_()))],
-                                             ["word", "key", "asks"])
-
-    keyed = materialize(words.mapInArrow(keys, "word string, key string, asks boolean"), "word-keys")
-    asking, found = keyed.where("asks").select("key", "word"), keyed.where("not asks").select("key", F.col("word").alias("near"))
-    one_edit = F.levenshtein("word", "near", 1) == 1
+            columns = zip(*rows) if rows else ((),) * 4
+            types = pa.string(), pa.int64(), pa.string(), pa.bool_()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["word", "letters", "key", "asks"])
+
+    keyed = materialize(words.mapInArrow(keys, "word string, letters long, key string, asks boolean"), "word-keys")
+    asking = keyed.where("asks").select("key", "word", "letters")
+    found = keyed.where("not asks").select("key", F.col("word").alias("near"), F.col("letters").alias("near_letters"))
+    one_edit = (F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2) & (F.levenshtein("word", "near", 1) == 1)
     pairs = asking.join(found, "key").where(one_edit).select(F.least("word", "near").alias("a"), F.greatest("word", "near").alias("b")).distinct()
     return pairs.select(F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near")),
                                           F.struct(F.col("b").alias("word"), F.col("a").alias("near")))).alias("p")).select("p.*")
