@@ -12,17 +12,21 @@ such a part are compared letter by letter.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailcast.llm.rolling import bounded_slices
 from trailcast.llm.storage import materialize
 
 #: A word is a longest run of Latin letters; its capitals A to Z are lower-cased.
-WORD = r"[A-Za-zÀ-ÿ]+"
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+WORD = re.compile("[A-Za-zÀ-ÿ]+")
 #: Shorter and rarer words have no variants.
 MIN_LETTERS, MIN_COUNT = 5, 3
 #: A word's more common form is at least this many times as frequent.
@@ -35,9 +39,16 @@ LONG_WORD = 64
 
 def word_counts(docs: DataFrame, text: str = "text", min_letters: int = MIN_LETTERS, min_count: int = MIN_COUNT) -> DataFrame:
     """Words of all texts with their number of occurrences: ``word`` and ``n``."""
-    runs = F.regexp_extract_all(F.translate(F.col(text), CAPITALS, SMALL), F.lit(WORD), F.lit(0))
-    return (docs.select(F.explode(F.filter(runs, lambda w: F.length(w) >= min_letters)).alias("word"))
-            .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches, "text"):
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            counts = Counter(chain.from_iterable(WORD.findall(t.lower().decode()) for t in texts if t))
+            long_enough = [(w, n) for w, n in counts.items() if len(w) >= min_letters]
+            words, numbers = zip(*long_enough) if long_enough else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(numbers, pa.int64())], ["word", "n"])
+
+    return (docs.select(F.col(text).alias("text")).mapInArrow(run, "word string, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
 
 
 def rare_bigrams(word: str, frequency: dict[str, int]) -> list[int]:
@@ -100,13 +111,14 @@ def near_words(words: DataFrame) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(word, letters, key, asks) for word in batch.column("word").to_pylist() for letters in [letter_set(word)]
+            digest = xxhash.xxh64_intdigest  # as a signed number, which sorts faster than text
+            rows = [(word, letters, digest(key) - (1 << 63), asks) for word in batch.column("word").to_pylist() for letters in [letter_set(word)]
                     for asks, keys_ in zip((True, False), lookup_keys(word, frequency)) for key in keys_]
             columns = zip(*rows) if rows else ((),) * 4
-            types = pa.string(), pa.int64(), pa.string(), pa.bool_()
+            types = pa.string(), pa.int64(), pa.int64(), pa.bool_()
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["word", "letters", "key", "asks"])
 
-    keyed = materialize(words.mapInArrow(keys, "word string, letters long, key string, asks boolean"), "word-keys")
+    keyed = materialize(words.mapInArrow(keys, "word string, letters long, key long, asks boolean"), "word-keys")
     asking = keyed.where("asks").select("key", "word", "letters")
     found = keyed.where("not asks").select("key", F.col("word").alias("near"), F.col("letters").alias("near_letters"))
     one_edit = (F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2) & (F.levenshtein("word", "near", 1) == 1)
