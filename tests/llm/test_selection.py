@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import corpus, frame
+from trailcast.llm import boilerplate
 from trailcast.llm.boilerplate import remove_boilerplate
 from trailcast.llm.mixing import PRODUCTION_BUDGET, mix_to_targets, mixed
 from trailcast.llm.quality import QualityModel, assess, fit_quality_model
@@ -77,6 +78,30 @@ def test_short_lines_are_boilerplate_too_but_blank_ones_are_not(spark):
     assert {(r.doc_id, r.removed_lines, r.text) for r in found} == {(i, 2, f"\n \t\nOwn words {i}") for i in range(10)}
 
 
+@pytest.mark.parametrize("listed", [0, 1000])
+def test_boilerplate_is_that_of_a_plain_count(spark, monkeypatch, listed):
+    monkeypatch.setattr(boilerplate, "MAX_LISTED", listed)
+    rng = random.Random(listed)
+    lines = [f"{rng.choice(['', ' '])}line é{i}{rng.choice(['', ' '])}" for i in range(30)] + ["", " "]
+    texts = ["\n".join(rng.choices(lines, [1 / (i + 1) for i in range(len(lines))], k=rng.randrange(1, 6))) for _ in range(120)]
+    rows = [(i, rng.choice(["a", "b", "c", "d", "e", None]), rng.choice([*texts, None])) for i in range(400)]
+    sites = {}
+    for _, site, text in rows:
+        sites.setdefault(text, set()).update([site] if site else [])
+    places, origins = {}, {}
+    for text, of_text in sites.items():
+        for line in {x.strip() for x in (text or "").split("\n")} - {""}:
+            places.setdefault(line, set()).update(of_text)
+            origins.setdefault(line, set()).update(of_text if len(of_text) < 2 else {(text,)})
+    gone = {line for line in places if min(len(places[line]), len(origins[line])) >= 4}
+    assert 5 < len(gone) < 25
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string").repartition(3)
+    found = {r.doc_id: (r.text, r.removed_lines) for r in remove_boilerplate(docs, min_sites=4).collect()}
+    for i, _, text in rows:
+        kept = [x for x in (text or "").split("\n") if x.strip() not in gone]
+        assert found[i] == ((None, 0) if text is None else ("\n".join(kept), text.count("\n") + 1 - len(kept)))
+
+
 def test_sampled_tokens_meet_the_targets(spark):
     docs = spark.range(60_000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") % 10 < 7, "web").when(F.col("id") % 10 < 9, "books").alias("source"),
