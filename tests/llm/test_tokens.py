@@ -4,10 +4,12 @@ import glob
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.rows import corpus, frame
+from trailcast.llm import token_records
 from trailcast.llm.pieces import PieceCodec, boundary_states, decode_pieces, encode_pieces, max_plus, production_model
 from trailcast.llm.storage import shared_path
 from trailcast.llm.token_records import production_tokenizer, read_token_records, write_token_records
@@ -26,6 +28,29 @@ def test_records_hold_the_library_ids_in_order(spark):
         start += len(wanted)
 
 
+def test_words_are_forgotten_and_learnt_again(monkeypatch):
+    monkeypatch.setattr(token_records, "REMEMBERED", 12)
+    encoder = token_records.WordEncoder(production_tokenizer())
+    texts = [t for _, t in corpus(6, size=90)] + ["wide\u2003blank", "<|endoftext|>x", "İstanbul 東京 ﬁne"]
+    for lo in range(0, len(texts), 4):
+        for text, ids in zip(texts[lo:lo + 4], encoder.encode(pa.array(texts[lo:lo + 4], pa.string()))):
+            assert ids.tolist() == encoder.whole.encode(text or "", add_special_tokens=False).ids
+
+
+def test_repeated_rows_have_a_record_each_and_no_rows_have_none(spark):
+    path = shared_path(spark, "records")
+    write_token_records(frame(spark, [(1, "a b"), (1, "a b"), (None, "c")]), path, production_tokenizer(), end_id=1)
+    assert sorted((r.start, r.doc_id) for r in read_token_records(spark, path).collect()) == [(0, None), (2, 1), (5, 1)]
+    path = shared_path(spark, "records")
+    write_token_records(frame(spark, []), path, production_tokenizer(), end_id=1)
+    assert read_token_records(spark, path).count() == 0
+
+
+def test_hadoop_names_of_s3_are_known():
+    store, path = token_records.file_system("s3a://some-bucket/tokens?region=eu-west-1")
+    assert (store.type_name, path) == ("s3", "some-bucket/tokens")
+
+
 def test_damaged_records_are_noticed(spark):
     path = shared_path(spark, "records")
     write_token_records(frame(spark, [(1, "some words here")]).coalesce(1), path, production_tokenizer(), end_id=1)

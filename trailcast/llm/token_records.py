@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyarrow import fs
 from pyspark import TaskContext
@@ -26,13 +28,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trailcast.llm.rolling import bounded_slices
+from trailcast.llm.rolling import bounded_slices, text_buffer, word_buffer, word_hashes
 from trailcast.llm.storage import documents, shared_path
 
 #: Added to the rotated checksum, so that a checksum of data that holds checksums is safe.
 MASK = 0xA282EAD8
-#: Words, and parts of words, whose ids are remembered in a process.
-REMEMBERED = 400_000
+#: White space beyond ASCII, which can stand inside a word.
+OTHER_BLANK = re.compile(r"[^\S ]")
+#: Words, and parts of words, whose ids are remembered in a process: about 35 and 150 bytes each.
+REMEMBERED, REMEMBERED_PARTS = 3_000_000, 400_000
 
 
 def production_tokenizer() -> str:
@@ -41,6 +45,11 @@ def production_tokenizer() -> str:
         return f.read()
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The store that a path is in, and the path there; Hadoop's names for S3 count as S3."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+
+
 def masked_checksum(data: bytes) -> int:
     """CRC-32, rotated right by 15 bits, plus a constant."""
     crc = zlib.crc32(data)
@@ -51,7 +60,8 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, remembering the ids of words.
 
     White space separates the words of such a tokenizer, so each word has the
-    same ids in every text.
+    same ids in every text.  Words are known by their hashes, so that a whole
+    batch is looked up at once.
     """
 
     def __init__(self, tokenizer: str):
@@ -59,7 +69,7 @@ class WordEncoder:
         self.whole = Tokenizer.from_str(tokenizer)
         size = self.whole.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
-        self._special = [t["content"].encode() for t in config["added_tokens"]]
+        self._special = [t["content"] for t in config["added_tokens"]]
         split, *rest = config["pre_tokenizer"]["pretokenizers"]
         self._parts = regex.compile(split["pattern"]["Regex"])
         config["normalizer"], config["pre_tokenizer"] = None, {"type": "Sequence", "pretokenizers": rest}
@@ -67,8 +77,13 @@ class WordEncoder:
         suffix = config["model"]["end_of_word_suffix"]
         self._ends_part = np.zeros(size, dtype=bool)
         self._ends_part[[i for piece, i in config["model"]["vocab"].items() if piece.endswith(suffix)]] = True
-        self._word_ids: dict[bytes, bytes] = {}
         self._part_ids: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """No words known: hashes in ascending order, and where each word's ids begin and how many they are."""
+        self._hashes, self._ids = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=self.dtype)
+        self._begin, self._count = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
 
     def _learn_parts(self, parts: list[str]) -> None:
         ids = np.array(self._bare.encode(parts, is_pretokenized=True, add_special_tokens=False).ids, dtype=self.dtype)
@@ -76,37 +91,54 @@ class WordEncoder:
         ends = ((np.flatnonzero(self._ends_part[ids]) + 1) * size).tolist()
         self._part_ids.update(zip(parts, (raw[a:b] for a, b in zip([0, *ends], ends)), strict=True))
 
-    def _learn(self, words: list[bytes]) -> None:
-        if len(self._word_ids) + len(words) > REMEMBERED:
-            self._word_ids.clear()
-        plain = self.whole.normalizer.normalize_str(b" ".join(words).decode()).split(" ")
-        if len(plain) != len(words):  # some word holds white space beyond ASCII
-            self._word_ids.update((w, self.encode_whole(w)) for w in words)
-            return
-        parts = [self._parts.findall(w) for w in plain]
-        if len(self._part_ids) > REMEMBERED:
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        joined = b" ".join(words).decode()
+        if OTHER_BLANK.search(joined):
+            return [self.encode_whole(w).tobytes() if OTHER_BLANK.search(w) else self._encode_words([w.encode()])[0] for w in joined.split(" ")]
+        parts = [self._parts.findall(w) for w in self.whole.normalizer.normalize_str(joined).split(" ")]
+        if len(self._part_ids) > REMEMBERED_PARTS:
             self._part_ids.clear()
         if new := list({p for ps in parts for p in ps} - self._part_ids.keys()):
             self._learn_parts(new)
         of = self._part_ids.__getitem__
-        self._word_ids.update((w, b"".join(map(of, ps))) for w, ps in zip(words, parts))
+        return [b"".join(map(of, ps)) for ps in parts]
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        encoded = [i for lo in range(0, len(words), 500) for i in self._encode_words(words[lo : lo + 500])]
+        count = np.array([len(e) // self.dtype.itemsize for e in encoded])
+        at = np.searchsorted(self._hashes, hashes)
+        self._begin = np.insert(self._begin, at, len(self._ids) + np.cumsum(count) - count)
+        self._count, self._hashes = np.insert(self._count, at, count), np.insert(self._hashes, at, hashes)
+        self._ids = np.concatenate((self._ids, np.frombuffer(b"".join(encoded), dtype=self.dtype)))
+
+    def _is_known(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self._hashes, hashes)
+        return np.append(self._hashes, np.uint64(0))[at] == hashes if len(self._hashes) else np.zeros(len(hashes), dtype=bool)
 
-    def encode_whole(self, text: bytes) -> bytes:
+    def encode_whole(self, text: str) -> np.ndarray:
         """Ids straight from the library."""
-        return np.array(self.whole.encode(text.decode(), add_special_tokens=False).ids, dtype=self.dtype).tobytes()
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as bytes."""
-        out = []
-        for lo in range(0, len(texts), 200):
-            block = [None if any(s in t for s in self._special) else t.split() for t in texts[lo : lo + 200]]
-            if new := list({w for words in block if words for w in words} - self._word_ids.keys()):
-                self._learn(new)
-            of = self._word_ids.get
-            for text, words in zip(texts[lo : lo + 200], block):
-                ids = None if words is None else list(map(of, words))
-                out.append(self.encode_whole(text) if ids is None or None in ids else b"".join(ids))
-        return out
+        return np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype=self.dtype)
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text; null counts as empty."""
+        text = text_buffer(texts)
+        words = word_buffer(text)
+        distinct, first, which = np.unique(word_hashes(text, words), return_index=True, return_inverse=True)
+        if len(self._hashes) + len(distinct) > REMEMBERED:
+            self._forget()
+        new = ~self._is_known(distinct)
+        if new.any():
+            at = first[new]
+            self._learn(distinct[new], [text.data[a:b].tobytes() for a, b in zip(words.start[at].tolist(), words.end[at].tolist())])
+        known = np.searchsorted(self._hashes, distinct)
+        count = self._count[known][which]
+        ends = np.cumsum(count)
+        ids = self._ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._begin[known][which] - ends + count, count)]
+        bounds = np.concatenate(([0], ends))[words.offsets].tolist()
+        # the library looks for special tokens across words
+        special = reduce(pc.or_, (pc.match_substring(texts, s) for s in self._special), pa.array([False] * len(texts)))
+        for i, (lo, hi, whole) in enumerate(zip(bounds, bounds[1:], special.to_pylist())):
+            yield self.encode_whole(texts[i].as_py()) if whole else ids[lo:hi]
 
 
 @lru_cache(maxsize=2)
@@ -126,14 +158,14 @@ def write_token_records(docs: DataFrame, path: str, tokenizer: str, end_id: int,
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, name = _encoder(shared.value), TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.records"
-        files, folder = fs.FileSystem.from_uri(f"{path}/records")
+        files, folder = file_system(f"{path}/records")
         files.create_dir(folder, recursive=True)
         end, size, sink, at = np.array([end_id], encoder.dtype).tobytes(), encoder.dtype.itemsize, None, 0
         for batch in bounded_slices(batches, "text"):
             sink = sink or files.open_output_stream(f"{folder}/{name}")
             offsets, counts = [], []
-            for ids in encoder.encode([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]):
-                ids += end
+            for encoded in encoder.encode(batch.column("text")):
+                ids = encoded.tobytes() + end
                 length = struct.pack("<Q", len(ids))
                 sink.write(b"".join((length, struct.pack("<I", masked_checksum(length)), ids, struct.pack("<I", masked_checksum(ids)))))
                 offsets.append(at)
@@ -166,7 +198,7 @@ def read_token_records(spark: SparkSession, path: str) -> DataFrame:
     schema = placed.select("doc_id", "start", F.lit(b"").alias("ids")).schema
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, folder = fs.FileSystem.from_uri(f"{path}/records")
+        files, folder = file_system(f"{path}/records")
         name = source = None
         for batch in batches:
             for lo in range(0, batch.num_rows, 500):
