@@ -25,7 +25,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     many links is no problem.  Nodes without links are absent.
     """
     links = links.toDF("a", "b").where("a <> b")
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # written out, as each round reads them several times
+    links = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
     seen = None
     while True:
         both_ways = links.union(links.select("b", "a"))
