@@ -2,6 +2,8 @@
 
 import glob
 import os
+import random
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import corpus, frame
 from trailcast.llm import token_records
-from trailcast.llm.pieces import PieceCodec, boundary_states, decode_pieces, encode_pieces, max_plus, production_model
+from trailcast.llm.pieces import NONE, PieceCodec, boundary_scores, decode_pieces, encode_pieces, max_plus, production_model
 from trailcast.llm.storage import shared_path
 from trailcast.llm.token_records import production_tokenizer, read_token_records, write_token_records
 
@@ -62,36 +64,26 @@ def test_damaged_records_are_noticed(spark):
         read_token_records(spark, path).collect()
 
 
-def score(codec, ids):
-    return int(codec._scores[ids].sum())
-
-
-def test_chunks_give_as_good_a_split_as_the_whole(spark):
-    codec = PieceCodec(production_model())
+def test_chunks_give_the_ids_of_the_whole(spark):
+    codec, rng = PieceCodec(production_model()), random.Random(2)
     rows = corpus(4, words=120) + [(9000, "x" * 3000), (9001, "word " * 900), (9002, "漢字" * 300)]
+    # made-up strings without blanks, where many splits are equally good
+    rows += [(9100 + i, "".join(rng.choices(["ab", "ba", "aa", "b", "é", "\U0001f600"], k=500)) + " end") for i in range(30)]
     df = frame(spark, rows).selectExpr("doc_id", "text", "'kept' as text_key", "1 as prepared")
     whole = {r.doc_id: r.ids for r in encode_pieces(df, production_model(), chunk=10**6).collect()}
-    chunked = decode_pieces(encode_pieces(df, production_model(), chunk=codec.longest + 40), production_model()).collect()
-    assert len(chunked) == len(rows)
-    for r in chunked:
-        assert r.decoded == (r.text or "")
-        assert score(codec, r.ids) == score(codec, whole[r.doc_id])
-        assert (r.text_key, r.prepared) == ("kept", 1)
+    for block in (3, 256):
+        chunked = decode_pieces(encode_pieces(df, production_model(), chunk=codec.longest + 40, block=block), production_model()).collect()
+        assert len(chunked) == len(rows)
+        for r in chunked:
+            assert (r.decoded, r.text_key, r.prepared) == (r.text or "", "kept", 1)
+            assert r.ids == whole[r.doc_id]
 
 
-def test_blocks_settle_the_same_states_as_the_whole():
+def test_blocks_reach_the_same_scores_as_the_whole():
     matrices = list(np.random.default_rng(3).integers(-10**9, 0, (7, 5, 5)))
-    ends = boundary_states([max_plus(max_plus(*matrices[:2]), matrices[2]), max_plus(max_plus(*matrices[3:5]), max_plus(*matrices[5:]))])
-    inside = boundary_states(matrices[:3], *ends[:2]) + boundary_states(matrices[3:], *ends[1:])[1:]
-    assert inside == boundary_states(matrices)
-
-
-def test_long_texts_in_small_blocks(spark):
-    codec, text = PieceCodec(production_model()), "some words without an end, " * 60 + "x" * 900
-    wanted = codec.encode_prepared([codec.prepare(text)])[0]
-    [found] = encode_pieces(frame(spark, [(1, text)]), production_model(), chunk=codec.longest + 40, block=3).collect()
-    assert score(codec, found.ids) == score(codec, wanted)
-    assert codec.decode(found.ids) == text
+    begin = np.array([0, -5, -3, NONE, NONE])
+    blocks = boundary_scores([reduce(max_plus, matrices[:3]), reduce(max_plus, matrices[3:])], begin)
+    assert np.array_equal(boundary_scores(matrices[:3], blocks[0]) + boundary_scores(matrices[3:], blocks[1]), boundary_scores(matrices, begin))
 
 
 def test_no_rows(spark):

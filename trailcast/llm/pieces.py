@@ -6,14 +6,17 @@ into chunks that are worked on in parallel: each yields a matrix of the best
 score from every way to enter it to every way to leave it (how far a piece
 hangs over the boundary).  Such matrices combine by the max-plus product,
 which is associative: blocks of neighbouring chunks are combined in parallel,
-the few blocks of a text settle the states between them, and each block those
-between its chunks.  Then every chunk finds its own part of the best split.
+the few blocks of a text give the best scores at their boundaries, and each
+block those between its chunks.  With these every chunk knows how the best
+split enters it for each way to leave it, and then finds its own part.  Of
+equally good splits, the one whose last piece is longest counts, then the
+piece before it and so on, in chunks as in whole texts.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -94,11 +97,15 @@ class PieceCodec:
         raw = b"".join(map(self._bytes.__getitem__, ids))
         return raw.decode("utf-8", "replace").replace(BLANK, " ")[1:]
 
-    def _splits(self, text: str, begin: int, last_start: int) -> tuple[list[int], list[tuple[int, list[int]] | None]]:
-        """Best score from ``begin`` to each position, and the last piece on the way; pieces start before ``last_start``."""
-        best, back = [NONE] * (len(text) + 1), [None] * (len(text) + 1)
-        best[begin] = 0
-        for at in range(begin, last_start):
+    def _splits(self, text: str, entries: Sequence[int], last_start: int) -> tuple[list[int], list[tuple[int, list[int]] | None], list[int]]:
+        """Best score to each position, the last piece on the way, and the position where that way began.
+
+        ``entries`` has the scores with which the text can be entered at its
+        first positions; pieces start before ``last_start``.
+        """
+        size = len(text) + 1
+        best, back, origin = [*entries[:size], *[NONE] * (size - len(entries))], [None] * size, list(range(size))
+        for at in range(last_start):
             if best[at] == NONE:
                 continue
             for end in range(at + 1, min(at + self.longest, len(text)) + 1):
@@ -109,8 +116,8 @@ class PieceCodec:
                     score, i = self._unknown, None
                 if best[at] + score > best[end]:
                     ids = [i] if i is not None else [self._byte_ids[b] for b in text[at].encode()] if self._byte_ids else [self._unknown_id]
-                    best[end], back[end] = best[at] + score, (at, ids)
-        return best, back
+                    best[end], back[end], origin[end] = best[at] + score, (at, ids), origin[at]
+        return best, back, origin
 
     @staticmethod
     def _walk(back: list, begin: int, end: int) -> list[int]:
@@ -140,27 +147,38 @@ class PieceCodec:
         out = np.full((m, m), NONE, dtype=np.int64)
         first, last = frame or (len(body), 0)
         middle = int(self._scores[self.encode_prepared([body[first:last]])[0]].sum()) if frame else 0
-        tail = self._splits(body[last:] + ahead, 0, len(body) - last)[0] if frame else None
+        tail = self._splits(body[last:] + ahead, [0], len(body) - last)[0] if frame else None
         for e in range(min(m, first + 1)):
             if frame:
-                into = self._splits(body[:first], e, first)[0][first]
+                into = self._splits(body[:first], _at(e), first)[0][first]
                 ends = [into + middle + s if NONE not in (into, s) else NONE for s in tail[len(body) - last :]]
             else:
-                ends = self._splits(body + ahead, e, len(body))[0][len(body) :]
+                ends = self._splits(body + ahead, _at(e), len(body))[0][len(body) :]
             out[e, : len(ends[:m])] = ends[:m]
         return out
 
+    def entries(self, body: str, ahead: str, reach: Sequence[int]) -> list[int]:
+        """How the best split enters a chunk for each way to leave it, from the scores with which it gets there."""
+        if frame := self._frame(body):  # all ways lead through the start of a word
+            return [self._splits(body[: frame[0]], reach, frame[0])[2][frame[0]]] * self.longest
+        ends = self._splits(body + ahead, reach, len(body))[2][len(body) :]
+        return (ends + [0] * self.longest)[: self.longest]
+
     def encode_chunk(self, body: str, ahead: str, entry: int, leaves: int) -> list[int]:
         """The chunk's part of the best split, once its entry and exit are known."""
         frame = self._frame(body)
         if not frame:
-            return self._walk(self._splits(body + ahead, entry, len(body))[1], entry, len(body) + leaves)
+            return self._walk(self._splits(body + ahead, _at(entry), len(body))[1], entry, len(body) + leaves)
         first, last = frame
-        head = self._walk(self._splits(body[:first], entry, first)[1], entry, first)
-        tail = self._walk(self._splits(body[last:] + ahead, 0, len(body) - last)[1], 0, len(body) - last + leaves)
+        head = self._walk(self._splits(body[:first], _at(entry), first)[1], entry, first)
+        tail = self._walk(self._splits(body[last:] + ahead, [0], len(body) - last)[1], 0, len(body) - last + leaves)
         return head + self.encode_prepared([body[first:last]])[0] + tail
 
 
+def _at(entry: int) -> list[int]:
+    return [NONE] * entry + [0]
+
+
 @lru_cache(maxsize=2)
 def _codec(model: bytes) -> PieceCodec:
     return PieceCodec(model)
@@ -171,15 +189,12 @@ def max_plus(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum((a[:, :, None] + b[None, :, :]).max(axis=1), NONE)
 
 
-def boundary_states(matrices: list[np.ndarray], entry: int = 0, leaves: int = 0) -> list[int]:
-    """State at each boundary of the best way through all chunks, from state ``entry`` to state ``leaves``."""
-    reach = [matrices[0][entry : entry + 1]]
-    for matrix in matrices[1:]:
+def boundary_scores(matrices: list[np.ndarray], begin: np.ndarray) -> list[np.ndarray]:
+    """Best score of each state before every chunk, from those before the first."""
+    reach = [begin[None, :]]
+    for matrix in matrices[:-1]:
         reach.append(max_plus(reach[-1], matrix))
-    states = [leaves]
-    for before, matrix in zip(reach[-2::-1], matrices[:0:-1]):
-        states.append(int(np.argmax(before[0] + matrix[:, states[-1]])))
-    return [entry, *reversed(states)]
+    return [r[0] for r in reach]
 
 
 def _encode_giants(giants: DataFrame, model, chunk: int, block: int) -> DataFrame:
@@ -187,18 +202,25 @@ def _encode_giants(giants: DataFrame, model, chunk: int, block: int) -> DataFram
     longest = _codec(model.value).longest
     if chunk < longest:
         raise ValueError(f"chunk must be at least {longest}, the longest piece")
+    tasks = int(giants.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = F.regexp_extract_all("prepared", F.lit(f"(?s).{{1,{chunk}}}"), F.lit(0))
     chunks = (giants.dropDuplicates(["text_key"]).select("text_key", parts.alias("parts"))
               .select("text_key", F.explode(F.transform("parts", lambda body, i: F.struct(
                   i.alias("at"), body.alias("body"),
                   F.coalesce(F.substring(F.get("parts", i + 1), 1, longest - 1), F.lit("")).alias("ahead")))).alias("c"))
-              .select("text_key", "c.*"))
+              .select("text_key", "c.*", F.floor(F.col("c.at") / block).cast("int").alias("block")))
     chunks = materialize(chunks.repartition("text_key", "at"), "chunks")
 
-    def transfer(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            codec = _codec(model.value)
-            yield f[["text_key", "at"]].assign(matrix=[codec.transfer(b, a).tobytes() for b, a in zip(f["body"], f["ahead"])])
+    def by_chunk(rows: DataFrame, method: str, arguments: list[str], into: str, kind: pa.DataType, schema: str) -> DataFrame:
+        """Call a method of the codec for each chunk."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            call = getattr(_codec(model.value), method)
+            for batch in bounded_slices(batches, "body"):
+                found = [call(*r) for r in zip(*(batch.column(a).to_pylist() for a in arguments))]
+                values = pa.array([f.tobytes() if isinstance(f, np.ndarray) else f for f in found], kind)
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("text_key", "at", "block")), values], ["text_key", "at", "block", into])
+
+        return rows.mapInArrow(run, f"text_key string, at int, block int, {schema}")
 
     def matrices_of(f: pd.DataFrame) -> list[np.ndarray]:
         return [np.frombuffer(m, dtype=np.int64).reshape(longest, longest) for m in f["matrix"]]
@@ -207,29 +229,32 @@ def _encode_giants(giants: DataFrame, model, chunk: int, block: int) -> DataFram
         matrix = reduce(max_plus, matrices_of(f.sort_values("at")))
         return f[["text_key", "block"]].head(1).assign(matrix=[matrix.tobytes()])
 
-    def settle_blocks(f: pd.DataFrame) -> pd.DataFrame:
+    def score_blocks(f: pd.DataFrame) -> pd.DataFrame:
         f = f.sort_values("block")
-        states = boundary_states(matrices_of(f))
-        return f[["text_key", "block"]].assign(entry=states[:-1], leaves=states[1:])
+        return f[["text_key", "block"]].assign(begin=boundary_scores(matrices_of(f), np.array(_at(0) + [NONE] * (longest - 1))))
 
-    def settle_chunks(f: pd.DataFrame) -> pd.DataFrame:
+    def score_chunks(f: pd.DataFrame) -> pd.DataFrame:
         f = f.sort_values("at")
-        states = boundary_states(matrices_of(f), int(f["entry"].iat[0]), int(f["leaves"].iat[0]))
-        return f[["text_key", "at"]].assign(entry=states[:-1], leaves=states[1:])
-
-    def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            codec = _codec(model.value)
-            yield f[["text_key", "at"]].assign(ids=[codec.encode_chunk(*r) for r in zip(f["body"], f["ahead"], f["entry"], f["leaves"])])
-
-    matrices = materialize(chunks.mapInPandas(transfer, "text_key string, at int, matrix binary")
-                           .withColumn("block", F.floor(F.col("at") / block).cast("int")), "transfers")
-    blocks = matrices.groupBy("text_key", "block").applyInPandas(combine, "text_key string, block int, matrix binary") \
-        .groupBy("text_key").applyInPandas(settle_blocks, "text_key string, block int, entry int, leaves int")
-    states = matrices.join(blocks, ["text_key", "block"]).groupBy("text_key", "block") \
-        .applyInPandas(settle_chunks, "text_key string, at int, entry int, leaves int")
-    return (chunks.join(states, ["text_key", "at"]).mapInPandas(encode, "text_key string, at int, ids array<int>")
-            .groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("all"))
+        return f[["text_key", "at"]].assign(reach=boundary_scores(matrices_of(f), f["begin"].iat[0]))
+
+    def settle(f: pd.DataFrame) -> pd.DataFrame:
+        f, state, states = f.sort_values("at"), 0, [0]
+        for entries in f["entries"].iloc[::-1]:
+            state = int(entries[state])
+            states.append(state)
+        return f[["text_key", "at"]].assign(entry=states[:0:-1], leaves=states[-2::-1])
+
+    matrices = materialize(by_chunk(chunks, "transfer", ["body", "ahead"], "matrix", pa.binary(), "matrix binary"), "transfers")
+    # dealt over many tasks, however few bytes these are
+    by_block = matrices.repartition(tasks, "text_key", "block")
+    blocks = by_block.groupBy("text_key", "block").applyInPandas(combine, "text_key string, block int, matrix binary") \
+        .repartition(tasks, "text_key").groupBy("text_key").applyInPandas(score_blocks, "text_key string, block int, begin array<long>")
+    reach = by_block.join(blocks, ["text_key", "block"]).repartition(tasks, "text_key", "block").groupBy("text_key", "block") \
+        .applyInPandas(score_chunks, "text_key string, at int, reach array<long>")
+    entries = by_chunk(chunks.join(reach, ["text_key", "at"]), "entries", ["body", "ahead", "reach"], "entries", pa.list_(pa.int32()), "entries array<int>")
+    states = entries.repartition(tasks, "text_key").groupBy("text_key").applyInPandas(settle, "text_key string, at int, entry int, leaves int")
+    encoded = by_chunk(chunks.join(states, ["text_key", "at"]), "encode_chunk", ["body", "ahead", "entry", "leaves"], "ids", pa.list_(pa.int32()), "ids array<int>")
+    return (encoded.groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct("at", "ids"))).alias("all"))
             .select("text_key", F.flatten("all.ids").alias("ids")))
 
 
