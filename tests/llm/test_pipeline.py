@@ -4,10 +4,19 @@ import corpus_pipeline
 from tests.llm.rows import frame
 
 
+#: Names that the stages give to columns of their own.
+WORKING_COLUMNS = ["kept", "topic", "n_words", "copies", "copy", "sampled", "probability", "removed_lines", "row_key", "text_key_",
+                   "component_id", "other_0_"]
+
+
 def check(spark, tables_dir):
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    clashing = docs.selectExpr("*", *[f"concat({i}, ':', doc_id) as {c}" for i, c in enumerate(WORKING_COLUMNS)])
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        assert stage(spark, docs, tables_dir).columns == docs.columns, name
+        found = stage(spark, clashing, tables_dir)
+        assert found.columns == clashing.columns, name
+        own = " and ".join(f"{c} = concat({i}, ':', doc_id)" for i, c in enumerate(WORKING_COLUMNS))
+        assert found.count() == found.where(own).count() > 0, name
     found = corpus_pipeline.run(spark, tables_dir)
     assert 0 < found.count() < docs.count()
     assert found.where("not restored").count() == 0
