@@ -28,6 +28,6 @@ def test_sample_does_not_depend_on_how_files_are_split(spark, sf01):
 def test_each_scored_month_keeps_its_audit(spark, sf001):
     months = {r.batch_month for r in monthly.score_all_months(spark, sf001, force=True).select("batch_month").distinct().collect()}
     monthly.score_month(spark, sf001)
-    audits = spark.read.parquet(context(spark, sf001).work("stage_audit", "scored_months"))
+    audits = monthly.audit_table(context(spark, sf001)).read()
     scored = audits.where("stage = 'scored'").groupBy("batch_month").agg(F.count("*").alias("n")).collect()
     assert {r.batch_month: r.n for r in scored} == {m: 1 for m in months}

@@ -113,6 +113,18 @@ def predict(model: PipelineModel, rows: DataFrame, prediction_col: str = PREDICT
     return scored.select(*rows.columns, F.col(pred).alias(prediction_col))
 
 
+def load_model(location: str) -> PipelineModel:
+    """A model saved earlier; it must have kept its vocabulary and the order of its features."""
+    model = PipelineModel.load(location)
+    kinds = {type(s): s for s in model.stages}
+    indexer, assembler = kinds.get(StringIndexerModel), kinds.get(VectorAssembler)
+    if indexer is None or indexer.getInputCols() != CATEGORY_COLUMNS or not all(map(len, indexer.labelsArray)):
+        raise ValueError(f"the model at {location} has no vocabulary for {', '.join(CATEGORY_COLUMNS)}")
+    if assembler is None or assembler.getInputCols() != feature_order():
+        raise ValueError(f"the model at {location} doesn't have the feature order {', '.join(feature_order())}")
+    return model
+
+
 def boosted_trees(model: PipelineModel) -> GBTRegressionModel:
     return model.stages[-1]
 

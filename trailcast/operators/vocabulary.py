@@ -10,7 +10,10 @@ check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from trailcast.operators.features import CATEGORY_COLUMNS, FEATURE_KEY, FEATURES
@@ -19,11 +22,8 @@ from trailcast.operators.joins import bounded_broadcast
 
 def fit_vocabulary(features: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Label-to-code table of the category columns, fitted on ``features``."""
-    labels = None
-    for c in columns:
-        part = (features.select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("label"))
-                .where(F.col("label").isNotNull()))
-        labels = part if labels is None else labels.unionByName(part)
+    labels = features.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("label")) for c in columns]))).where("label is not null")
     distinct = labels.distinct()
     code = F.row_number().over(Window.partitionBy("column_name").orderBy("label")) - 1
     return distinct.withColumn("code", code.cast("int"))
@@ -33,16 +33,36 @@ def _column_vocab(vocab: DataFrame, column: str) -> DataFrame:
     return vocab.where(F.col("column_name") == column).select("label", "code")
 
 
-def known_category_features(features: DataFrame, vocab: DataFrame,
-                            columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
-    """Rows whose category labels all occur in the vocabulary (semi-joins)."""
+def flag_known_labels(features: DataFrame, vocab: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
+    """Add ``known_<column>`` for each category column: whether the vocabulary has its label."""
     out = features
     for c in columns:
         labels = bounded_broadcast(_column_vocab(vocab, c).select(F.col("label").alias(f"_k_{c}")))
-        out = out.join(labels, F.col(c) == F.col(f"_k_{c}"), "left_semi")
+        out = out.join(labels, F.col(c) == F.col(f"_k_{c}"), "left").withColumn(f"known_{c}", F.col(f"_k_{c}").isNotNull()).drop(f"_k_{c}")
     return out
 
 
+def all_known(columns: list[str] = CATEGORY_COLUMNS) -> Column:
+    return reduce(and_, [F.col(f"known_{c}") for c in columns])
+
+
+def _dropped(columns: list[str]) -> list[Column]:
+    """Rows with an unknown label in each column, and in any."""
+    flags = {c: ~F.col(f"known_{c}") for c in columns} | {"any_column": ~all_known(columns)}
+    return [F.coalesce(F.sum(f.cast("long")), F.lit(0).cast("long")).alias(c) for c, f in flags.items()]
+
+
+def known_category_features(features: DataFrame, vocab: DataFrame, columns: list[str] = CATEGORY_COLUMNS,
+                            dropped: Observation | str = "unknown_categories") -> DataFrame:
+    """Rows whose category labels all occur in the vocabulary.
+
+    The others are counted as they pass by: ``dropped`` observes the number
+    for each column, and for ``any_column``, and has it after the first action.
+    """
+    flagged = flag_known_labels(features, vocab, columns).observe(dropped, *_dropped(columns))
+    return flagged.where(all_known(columns)).select(*features.columns)
+
+
 def unknown_category_counts(features: DataFrame, vocab: DataFrame,
                             columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Per category column, how many rows carry a label outside the vocabulary.
@@ -50,23 +70,8 @@ def unknown_category_counts(features: DataFrame, vocab: DataFrame,
     A row with several unknown labels counts once in each of those columns;
     ``any_column`` counts each dropped row once.
     """
-    flagged = features
-    flags = []
-    for c in columns:
-        labels = bounded_broadcast(_column_vocab(vocab, c).select(
-            F.col("label").alias(f"_k_{c}"), F.lit(True).alias(f"_hit_{c}")))
-        flagged = flagged.join(labels, F.col(c) == F.col(f"_k_{c}"), "left")
-        flags.append(F.col(f"_hit_{c}").isNull())
-    any_unknown = flags[0]
-    for f in flags[1:]:
-        any_unknown = any_unknown | f
-    aggs = [F.sum(f.cast("long")).alias(c) for c, f in zip(columns, flags)]
-    aggs.append(F.sum(any_unknown.cast("long")).alias("any_column"))
-    wide = flagged.agg(*aggs)
-    names = [*columns, "any_column"]
-    return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(n).alias("column_name"), F.coalesce(F.col(n), F.lit(0)).alias("n_dropped"))
-        for n in names])).alias("r")).select("r.*")
+    wide = flag_known_labels(features, vocab, columns).agg(*_dropped(columns))
+    return wide.select(F.inline(F.array(*[F.struct(F.lit(n).alias("column_name"), F.col(n).alias("n_dropped")) for n in wide.columns])))
 
 
 def encode_categories(features: DataFrame, vocab: DataFrame, strict: bool = False,

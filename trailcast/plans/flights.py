@@ -12,7 +12,8 @@ from trailcast.operators import enrich as en
 from trailcast.operators import features as ft
 from trailcast.operators import landing as ld
 from trailcast.plans.context import JobContext, context
-from trailcast.sources.sinks import path_exists, read_partitioned, write_partitioned, write_table
+from trailcast.sources.sinks import write_table
+from trailcast.sources.versions import VersionedTable
 
 STAGED_FLIGHTS = T.StructType([
     T.StructField("batch_month", T.StringType()),
@@ -37,6 +38,10 @@ AIRCRAFT_DIMENSION = T.StructType([
 ])
 
 
+#: What a flight's prediction depends on.
+SCORED_COLUMNS = ["aircraft_df_type", "origin", "destination", "flight_date", "takeoff_time", "co2_emission", "distance_flown_km"]
+
+
 # ---- building blocks shared by the jobs ------------------------------------
 
 def valid_airport_table(ctx: JobContext) -> DataFrame:
@@ -48,13 +53,21 @@ def aircraft_rows(ctx: JobContext) -> DataFrame:
     return ac.catalog_rows(ctx.table("aircraft_catalog"))
 
 
-def staged_flights(ctx: JobContext, refresh: bool = False) -> DataFrame:
-    """The staging table of current flights, landed once per input version."""
-    path = ctx.work("staging", "flights")
-    if refresh or not path_exists(ctx.spark, path):
+def staging_table(ctx: JobContext, refresh: bool = False) -> VersionedTable:
+    """The staging table of current flights, landed again whenever flight files or deliveries changed.
+
+    Each month is marked by the contents that its predictions depend on.
+    """
+    table = ctx.versioned(STAGED_FLIGHTS, "staging", "flights")
+    source = ctx.identity("flight_records", "source_arrivals")
+    if refresh or not table.exists() or table.manifest()["source"] != source:
         current = ld.current_flights(ctx.table("flight_records"), ctx.table("source_arrivals"))
-        write_partitioned(current.select(*STAGED_FLIGHTS.fieldNames()), path)
-    return read_partitioned(ctx.spark, path, STAGED_FLIGHTS)
+        table.replace(current, marks=SCORED_COLUMNS, source=source)
+    return table
+
+
+def staged_flights(ctx: JobContext) -> DataFrame:
+    return staging_table(ctx).read()
 
 
 def enriched_rows(ctx: JobContext, flights: DataFrame | None = None) -> DataFrame:
@@ -67,19 +80,18 @@ def enriched_rows(ctx: JobContext, flights: DataFrame | None = None) -> DataFram
 def land_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land flight rows into the staging table, keeping each flight's latest delivered version.
 
-    The staging table is partitioned by batch month and rewritten with
-    dynamic partition overwrite, so a rerun replaces months instead of
-    appending to them.
+    A rerun replaces the staging table's months, and those that lost all
+    their rows are gone.
     """
-    return staged_flights(context(spark, tables_dir), refresh=True)
+    return staging_table(context(spark, tables_dir), refresh=True).read()
 
 
 def land_aircraft_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed aircraft dimension keyed by batch month and type, written partitioned by month."""
     ctx = context(spark, tables_dir)
-    path = ctx.work("dimensions", "aircraft")
-    write_partitioned(ac.land_aircraft_snapshots(ctx.table("aircraft_catalog")), path)
-    return read_partitioned(spark, path, AIRCRAFT_DIMENSION)
+    table = ctx.versioned(AIRCRAFT_DIMENSION, "dimensions", "aircraft")
+    table.replace(ac.land_aircraft_snapshots(ctx.table("aircraft_catalog")))
+    return table.read()
 
 
 def land_airport_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:

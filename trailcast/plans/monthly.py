@@ -5,12 +5,15 @@ arrived and the airport registry changed on or after the month's run date
 (the first day of the following month).  Scoring reads the month's current
 flights from the staging table (partition pruning), derives and dedupes the
 features, keeps known categories, applies the saved model once, and
-overwrites only that month's partition of the predictions table, so reruns
-and backfills are idempotent.
+replaces only that month of the predictions table, so reruns and backfills
+are idempotent.  A month is scored again only if its flights, its aircraft, the
+airports or the model changed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,13 +24,14 @@ from trailcast.functions.text import is_complete_number
 from trailcast.operators import features as ft
 from trailcast.operators import profile as prf
 from trailcast.operators import vocabulary as vc
-from trailcast.operators.enrich import enrich_flights
+from trailcast.operators.aircraft import ATTRIBUTES
+from trailcast.operators.enrich import ENRICHED_COLUMNS, enrich_flights
 from trailcast.operators.landing import CURRENT_FLIGHTS_SQL
 from trailcast.operators.quantiles import percentile, percentiles
 from trailcast.plans.context import JobContext, context
-from trailcast.plans.flights import aircraft_rows, staged_flights, valid_airport_table
-from trailcast.plans.training import feature_table, known_features, score_rows, vocabulary_table
-from trailcast.sources.sinks import path_exists, read_partitioned, write_partitioned, write_table
+from trailcast.plans.flights import aircraft_rows, staging_table, valid_airport_table
+from trailcast.plans.training import feature_table, known_features, model_path, score_rows, vocabulary_table
+from trailcast.sources.versions import VersionedTable, content_marks
 
 WAIT_DAYS = 31
 AIRPORT_FILE = "airports.csv"
@@ -49,7 +53,17 @@ SCORED = T.StructType([
     T.StructField("predicted_contrail_kg", T.DoubleType()),
 ])
 
-FEATURE_SCHEMA = T.StructType(SCORED.fields[:-1])
+STAGED_FEATURES = T.StructType([*SCORED.fields[:-1], T.StructField("is_known", T.BooleanType())])
+
+STAGED_ENRICHED = T.StructType([
+    T.StructField(c, T.DoubleType() if c in ("co2_emission", "distance_flown_km", "nb_seats") else T.StringType())
+    for c in [*ENRICHED_COLUMNS, "reason"]])
+
+STAGE_COUNTS = T.StructType([
+    T.StructField("batch_month", T.StringType()),
+    T.StructField("stage", T.StringType()),
+    T.StructField("n", T.LongType()),
+])
 
 STAGE_ORDER = ["landed", "enriched", "unresolved_origin", "unresolved_destination", "unmatched_aircraft",
                "bad_date", "bad_time", "missing_distance", "missing_co2", "complete", "distinct",
@@ -136,43 +150,55 @@ def airport_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- scoring -------------------------------------------------------------------------
 
-def predictions_path(ctx: JobContext) -> str:
-    return ctx.work("predictions")
+def predictions_table(ctx: JobContext) -> VersionedTable:
+    return ctx.versioned(SCORED, "predictions")
 
 
-def month_features(ctx: JobContext, flights: DataFrame) -> DataFrame:
-    enriched = enrich_flights(flights, valid_airport_table(ctx), aircraft_rows(ctx))
-    return ft.flight_features(enriched)
+def audit_table(ctx: JobContext) -> VersionedTable:
+    """Stage counts of the months that were scored."""
+    return ctx.versioned(STAGE_COUNTS, "stage_audit")
 
 
-def score_flights(ctx: JobContext, flights: DataFrame) -> DataFrame:
-    """Scored known-category feature rows of the given current flights."""
-    return score_rows(ctx, known_features(ctx, month_features(ctx, flights)))
+def stage_tables(ctx: JobContext) -> tuple[VersionedTable, VersionedTable]:
+    """Enriched flights with the reason that stops each, and distinct feature rows with whether their labels are known."""
+    return ctx.versioned(STAGED_ENRICHED, "stages", "enriched"), ctx.versioned(STAGED_FEATURES, "stages", "features")
 
 
-def scored_months(ctx: JobContext) -> set[str]:
-    """Months that already have a predictions partition (read from partition metadata)."""
-    path = predictions_path(ctx)
-    if not path_exists(ctx.spark, path):
-        return set()
-    rows = read_partitioned(ctx.spark, path, SCORED).select("batch_month").distinct().collect()
-    return {r["batch_month"] for r in rows}
+def source_marks(ctx: JobContext, months: Iterable[str]) -> dict[str, str]:
+    """For each month, a mark of all that its predictions are made from: flights, aircraft, airports and model."""
+    flights = staging_table(ctx).marks()
+    aircraft = content_marks(aircraft_rows(ctx), ["aircraft_df_type", *ATTRIBUTES])
+    airports = content_marks(valid_airport_table(ctx).withColumn("batch_month", F.lit("all")), ["iata_code", "icao_code"])
+    return {m: f"{flights.get(m)} {aircraft.get(m)} {airports.get('all')} {model_path(ctx)}" for m in months}
 
 
-def write_scores(ctx: JobContext, months: list[str]) -> None:
-    """Score ``months`` in one job and overwrite exactly their partitions."""
-    if not months:
-        return
-    flights = staged_flights(ctx).where(F.col("batch_month").isin(months))
-    scored = score_flights(ctx, flights).select(*SCORED.fieldNames())
-    write_partitioned(scored, predictions_path(ctx))
-    write_partitioned(audit(ctx, flights), ctx.work("stage_audit", "scored_months"))
+def refresh_stages(ctx: JobContext, marks: dict[str, str], force: bool = False) -> None:
+    """Join and prepare the flights of the months whose sources changed; others keep their stage tables."""
+    enriched, features = stage_tables(ctx)
+    done = features.marks()
+    stale = [m for m, mark in marks.items() if force or done.get(m) != mark]
+    if stale:
+        rows = enrich_flights(staging_table(ctx).read(stale), valid_airport_table(ctx), aircraft_rows(ctx))
+        enriched.replace(rows.withColumn("reason", ft.drop_reason()), stale)
+        complete = enriched.read(stale).where("reason = 'complete'")
+        flagged = vc.flag_known_labels(ft.flight_features(complete), vocabulary_table(ctx))
+        features.replace(flagged.withColumn("is_known", vc.all_known()), stale, {m: marks[m] for m in stale})
 
 
-def read_scores(ctx: JobContext, months: list[str]) -> DataFrame:
-    if not path_exists(ctx.spark, predictions_path(ctx)):
-        return ctx.spark.createDataFrame([], SCORED)
-    return read_partitioned(ctx.spark, predictions_path(ctx), SCORED).where(F.col("batch_month").isin(months))
+def score_flights(ctx: JobContext, flights: DataFrame) -> DataFrame:
+    """Scored known-category feature rows of the given current flights."""
+    features = ft.flight_features(enrich_flights(flights, valid_airport_table(ctx), aircraft_rows(ctx)))
+    return score_rows(ctx, known_features(ctx, features))
+
+
+def write_scores(ctx: JobContext, marks: dict[str, str], force: bool = False) -> None:
+    """Score the given months in one job and replace exactly these, those without any rows included."""
+    if not marks:
+        return
+    refresh_stages(ctx, marks, force)
+    known = stage_tables(ctx)[1].read(marks).where("is_known").drop("is_known")
+    predictions_table(ctx).replace(score_rows(ctx, known), marks, marks)
+    audit_table(ctx).replace(count_stages(ctx, marks), marks)
 
 
 def score_month(spark: SparkSession, tables_dir: str, month: str | None = None,
@@ -189,63 +215,42 @@ def score_month(spark: SparkSession, tables_dir: str, month: str | None = None,
         month = runnable[-1]
     if month not in runnable:
         raise ValueError(f"batch month {month} is not ready with a fresh airport registry")
-    write_scores(ctx, [month])
-    return read_scores(ctx, [month])
+    write_scores(ctx, source_marks(ctx, [month]))
+    return predictions_table(ctx).read([month])
 
 
 def score_all_months(spark: SparkSession, tables_dir: str, as_of: Column | None = None,
                      force: bool = False) -> DataFrame:
-    """Backfill: score every ready, fresh month not yet scored (all of them if ``force``)."""
+    """Backfill: score every ready, fresh month that isn't scored yet or whose sources changed (all of them if ``force``)."""
     ctx = context(spark, tables_dir)
     months = runnable_months(ctx, as_of)
-    done = set() if force else scored_months(ctx)
-    write_scores(ctx, [m for m in months if m not in done])
-    return read_scores(ctx, months)
+    done = {} if force else predictions_table(ctx).marks()
+    write_scores(ctx, {m: mark for m, mark in source_marks(ctx, months).items() if done.get(m) != mark}, force)
+    return predictions_table(ctx).read(months)
 
 
 # ---- audit and drift ---------------------------------------------------------------------
 
-def audit(ctx: JobContext, flights: DataFrame) -> DataFrame:
-    """Rows surviving each stage per batch month, with the first reason for each drop.
-
-    The enriched rows with their reason and the distinct feature rows are
-    written as stage tables under the work folder for inspection, which also
-    lets the later counts reuse them instead of recomputing the joins.
-    """
-    enriched = enrich_flights(flights, valid_airport_table(ctx), aircraft_rows(ctx))
-    stage_dir = ctx.work("stages")
-    tagged = enriched.withColumn("reason", ft.drop_reason())
-    write_partitioned(tagged, f"{stage_dir}/enriched")
-    tagged = ctx.spark.read.parquet(f"{stage_dir}/enriched").where(
-        F.col("batch_month").isin([r["batch_month"] for r in flights.select("batch_month").distinct().collect()]))
-    features = ft.flight_features(tagged.drop("reason"))
-    write_partitioned(features.select(*FEATURE_SCHEMA.fieldNames()), f"{stage_dir}/features")
-    months = [r["batch_month"] for r in tagged.select("batch_month").distinct().collect()]
-    feats = read_partitioned(ctx.spark, f"{stage_dir}/features", FEATURE_SCHEMA).where(
-        F.col("batch_month").isin(months))
-    known = known_features(ctx, feats)
-    counts = [
-        flights.groupBy("batch_month").agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("landed")),
-        tagged.groupBy("batch_month").agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("enriched")),
-        tagged.groupBy("batch_month", F.col("reason").alias("stage")).agg(F.count(F.lit(1)).alias("n")),
-        feats.groupBy("batch_month").agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("distinct")),
-        feats.join(known.select(*ft.FEATURE_KEY), ft.FEATURE_KEY, "left_anti").groupBy("batch_month")
-        .agg(F.count(F.lit(1)).alias("n")).withColumn("stage", F.lit("unknown_category")),
-        score_rows(ctx, known).groupBy("batch_month").agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("stage", F.lit("scored")),
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out.where(F.col("n") > 0).select("batch_month", "stage", "n")
+def count_stages(ctx: JobContext, months: Iterable[str]) -> DataFrame:
+    """Rows surviving each stage per batch month, with the first reason for each drop, from the stage tables."""
+    enriched, features = stage_tables(ctx)
+    count = F.count(F.lit(1)).alias("n")
+    landed = staging_table(ctx).read(months).groupBy("batch_month").agg(count).withColumn("stage", F.lit("landed"))
+    reasons = enriched.read(months).groupBy("batch_month", F.col("reason").alias("stage")).agg(count)
+    joined = reasons.groupBy("batch_month").agg(F.sum("n").alias("n")).withColumn("stage", F.lit("enriched"))
+    known = F.sum(F.col("is_known").cast("long"))
+    stages = {"distinct": F.count(F.lit(1)), "unknown_category": F.count(F.lit(1)) - known, "scored": known}
+    last = features.read(months).groupBy("batch_month").agg(
+        F.array(*[F.struct(F.lit(s).alias("stage"), n.alias("n")) for s, n in stages.items()]).alias("s")).select("batch_month", F.inline("s"))
+    return landed.unionByName(joined).unionByName(reasons).unionByName(last).where("n > 0").select("batch_month", "stage", "n")
 
 
 def stage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch month, rows surviving each stage and why the others were dropped."""
     ctx = context(spark, tables_dir)
-    path = ctx.work("stage_audit", "all")
-    write_table(audit(ctx, staged_flights(ctx)), path)
-    return spark.read.parquet(path).select("batch_month", "stage", "n")
+    months = staging_table(ctx).months()
+    refresh_stages(ctx, source_marks(ctx, months))
+    return count_stages(ctx, months)
 
 
 def predicted_impact_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 The prepared training table (complete feature rows with their split side
 and cross-validation fold), the vocabulary and the saved model are written
-once per input version under the work folder and reused by every job that
-needs them; a rerun with changed inputs trains afresh.
+once for each version of the training table and reused by every job that
+needs them.  New flights, aircraft or airports neither retrain nor move a model.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import threading
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trailcast.operators import features as ft
@@ -20,7 +20,7 @@ from trailcast.operators import model as md
 from trailcast.operators import vocabulary as vc
 from trailcast.plans.context import JobContext, context
 from trailcast.plans.flights import enriched_rows
-from trailcast.sources.sinks import path_exists, write_table
+from trailcast.sources.sinks import is_complete, write_table
 
 _LOCK = threading.Lock()
 _MODELS: dict[str, PipelineModel] = {}
@@ -42,8 +42,8 @@ def feature_table(ctx: JobContext) -> DataFrame:
 
 def vocabulary_table(ctx: JobContext) -> DataFrame:
     """The fitted vocabulary, written once as a table and read back."""
-    path = ctx.work("model", "vocabulary")
-    if not path_exists(ctx.spark, path):
+    path = ctx.trained("vocabulary")
+    if not is_complete(ctx.spark, path):
         write_table(vc.fit_vocabulary(feature_table(ctx)), path)
     return ctx.spark.read.parquet(path).select("column_name", "label", "code")
 
@@ -54,8 +54,8 @@ def prepared_training(ctx: JobContext) -> DataFrame:
     Writing the table cuts the lineage of every later fit and keeps all
     model jobs on exactly the same rows.
     """
-    path = ctx.work("model", "prepared")
-    if not path_exists(ctx.spark, path):
+    path = ctx.trained("prepared")
+    if not is_complete(ctx.spark, path):
         rows = md.assign_folds(md.split_train_test(ft.complete_training_rows(feature_table(ctx))))
         write_table(rows.withColumn("row_id", F.monotonically_increasing_id()), path)
     return ctx.spark.read.parquet(path)
@@ -73,7 +73,7 @@ DEFAULT_SETTINGS = md.BoostedTreeSettings()
 
 
 def model_path(ctx: JobContext, settings: md.BoostedTreeSettings = DEFAULT_SETTINGS) -> str:
-    return ctx.work("model", f"boosted_trees_{settings.key()}")
+    return ctx.trained(f"boosted_trees_{settings.key()}")
 
 
 def roundtrip_path(ctx: JobContext, settings: md.BoostedTreeSettings = DEFAULT_SETTINGS) -> str:
@@ -91,14 +91,14 @@ def trained_model(ctx: JobContext, settings: md.BoostedTreeSettings = DEFAULT_SE
     with _LOCK:
         if path in _MODELS:
             return _MODELS[path]
-        if path_exists(ctx.spark, path) and path_exists(ctx.spark, compared):
-            _MODELS[path] = PipelineModel.load(path)
+        if is_complete(ctx.spark, compared):  # written last
+            _MODELS[path] = md.load_model(path)
             return _MODELS[path]
         labels = vc.vocabulary_labels(vocabulary_table(ctx))
         est = settings.estimator()
         model = md.fit_model(train_side(ctx), labels, est)
         model.write().overwrite().save(path)
-        reloaded = PipelineModel.load(path)
+        reloaded = md.load_model(path)
         write_table(roundtrip_rows(model, reloaded, test_side(ctx)), compared)
         mismatches = ctx.spark.read.parquet(compared).where(
             ~F.col("prediction_before").eqNullSafe(F.col("prediction_after"))).limit(1).count()
@@ -120,8 +120,8 @@ def scored_test(ctx: JobContext) -> DataFrame:
     return md.predict(trained_model(ctx), test_side(ctx))
 
 
-def known_features(ctx: JobContext, features: DataFrame) -> DataFrame:
-    return vc.known_category_features(features, vocabulary_table(ctx))
+def known_features(ctx: JobContext, features: DataFrame, dropped: Observation | str = "unknown_categories") -> DataFrame:
+    return vc.known_category_features(features, vocabulary_table(ctx), dropped=dropped)
 
 
 def score_rows(ctx: JobContext, known: DataFrame) -> DataFrame:
@@ -146,10 +146,10 @@ def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vocabulary_table(context(spark, tables_dir))
 
 
-def known_category_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flight feature rows whose four categories are all in the training vocabulary."""
+def known_category_features(spark: SparkSession, tables_dir: str, dropped: Observation | str = "unknown_categories") -> DataFrame:
+    """Flight feature rows whose four categories are all in the training vocabulary; ``dropped`` counts the others by column."""
     ctx = context(spark, tables_dir)
-    return known_features(ctx, ft.flight_features(enriched_rows(ctx)))
+    return known_features(ctx, ft.flight_features(enriched_rows(ctx)), dropped)
 
 
 def unknown_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,5 +231,6 @@ def train_contrail_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     metrics = mt.regression_metrics(scored_test(ctx), ft.LABEL, ft.PREDICTION)
     result = metrics.select(n_raw.alias("n_raw"), n_clean.alias("n_clean"), n_complete.alias("n_complete"),
                             n_train.alias("n_train"), F.col("n").alias("n_test"), "rmse", "r2")
-    write_table(result, ctx.work("model", "metrics"))
-    return spark.read.parquet(ctx.work("model", "metrics"))
+    path = ctx.trained("metrics")
+    write_table(result, path)
+    return spark.read.parquet(path)

@@ -8,10 +8,11 @@ shared storage.  Nothing is written to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
+from trailcast.sources.store import Folder
+
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -72,19 +73,14 @@ def workspace(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "trailcast", *parts])
 
 
-def dataset_key(*paths: str) -> str:
-    """A short stable key naming the input tables a persisted result came from.
+def dataset_key(spark: SparkSession, *paths: str) -> str:
+    """A short key of the tables at ``paths`` as they are now.
 
-    It combines each path with its size and modification time when the path is
-    local, so a changed input gets a fresh key and never reuses stale results.
+    It combines each path with the size, number and time of change of its
+    files in any store, so that what was derived from other contents is not
+    taken for the same.
     """
     h = hashlib.sha1()
     for p in paths:
-        h.update(p.encode())
-        local = p[len("file:"):] if p.startswith("file:") else p
-        if os.path.exists(local):
-            for dirpath, _, files in sorted(os.walk(local)) if os.path.isdir(local) else [("", [], [local])]:
-                for f in sorted(files):
-                    st = os.stat(os.path.join(dirpath, f) if dirpath else f)
-                    h.update(f"{f}:{st.st_size}:{int(st.st_mtime)}".encode())
+        h.update(f"{p}={Folder(spark, p).identity()};".encode())
     return h.hexdigest()[:12]

@@ -1,9 +1,6 @@
-"""Readers for the landed tables and raw CSV files, and partitioned sinks."""
+"""Readers for the landed tables and raw CSV files, and where results are written."""
 
-from trailcast.sources.tables import (
-    TableSet,
-    require_columns,
-)
-from trailcast.sources.sinks import read_partitioned, write_partitioned
+from trailcast.sources.tables import TableSet, require_columns
+from trailcast.sources.versions import VersionedTable
 
-__all__ = ["TableSet", "require_columns", "read_partitioned", "write_partitioned"]
+__all__ = ["TableSet", "VersionedTable", "require_columns"]

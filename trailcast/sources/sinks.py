@@ -1,58 +1,17 @@
-"""Partitioned table sinks that are safe to rerun.
-
-Writes use dynamic partition overwrite: only the partitions present in the
-written data are replaced, so rescoring one month never touches the others.
-"""
+"""Result tables that are written whole; tables by month are in :mod:`trailcast.sources.versions`."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
-
-def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ("batch_month",),
-                      fmt: str = "parquet") -> None:
-    """Write ``df`` under ``path``, replacing only the partitions it contains."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .format(fmt)
-       .save(path))
+from trailcast.sources.store import Folder
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write an unpartitioned result table, replacing a previous version."""
+    """Write a result table, replacing a previous version."""
     df.write.mode("overwrite").format(fmt).save(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
-                     fmt: str = "parquet") -> DataFrame:
-    """Read a table written by :func:`write_partitioned` with its known schema.
-
-    An explicit schema keeps an empty table readable and the column order
-    fixed; partition columns are typed as in ``schema``.
-    """
-    df = spark.read.schema(schema).format(fmt).load(path)
-    return df.select(*schema.fieldNames())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a committed table exists at ``path``.
-
-    A table counts as present when its folder holds a success marker, saved
-    model metadata, or committed data files or partition folders (dynamic
-    partition overwrite does not leave a marker at the table root).  A
-    folder holding only an in-progress ``_temporary`` area does not count.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name in ("_SUCCESS", "metadata") or not name.startswith(("_", ".")):
-            return True
-    return False
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end at ``path``; what a failed job left behind doesn't count."""
+    return Folder(spark, path).holds("_SUCCESS")
