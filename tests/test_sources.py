@@ -1,6 +1,8 @@
 """CSV readers: header binding by name, quoting, missing columns, file names."""
 
+import csv
 import os
+import random
 import tempfile
 
 import pytest
@@ -60,3 +62,26 @@ def test_airport_csv_needs_only_the_codes(spark):
     path = _write(tempfile.mkdtemp(prefix="csv-"), "airports.csv", "iata_code,icao_code\nAAA,AAAA\n")
     row = read_airport_csv(spark, path).first()
     assert (row.iata_code, row.icao_code, row.airport_id, row.name) == ("AAA", "AAAA", None, None)
+
+
+def test_split_files_keep_quoted_line_breaks_whole(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    rng = random.Random(4)
+    # Made-up notes with everything that a field can hold.
+    notes = ["".join(rng.choices(["a", "b ", "\n", '"', ",", "\r\n", "é"], k=rng.randrange(60))) for _ in range(400)] + ["x\n" * 900]
+    for name, end in (("flight_2025_05_0001.csv", "\n"), ("flight_2025_05_0002.csv", "\r\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            out = csv.writer(f, lineterminator=end)
+            out.writerow(["remarks", "Take-off Time (UTC)", "flight_id", "origin", "destination", "aircraft_df_type", "Date", "CO2_emission",
+                          "distance_flown_km"])
+            out.writerows([note, "06:40", f"{name}-{i}", "AAA", "BBB", "T", "2025-03-04", i, 0.1 * i] for i, note in enumerate(notes))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    for size in ("300", "5000", before):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            rows = read_flight_csv(spark, folder).collect()
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        assert len(rows) == 2 * len(notes)
+        assert {(r.flight_id, r.remarks or "", r.co2_emission) for r in rows} == {
+            (f"{name}-{i}", note, float(i)) for name in os.listdir(folder) for i, note in enumerate(notes)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailcast.functions import sql
@@ -32,21 +32,21 @@ def current_flights(flights: DataFrame, arrivals: DataFrame) -> DataFrame:
     For every non-null ``flight_id`` only rows from the file with the latest
     delivery among the files holding it survive (ties: the greater file
     name); exact repeats inside that file stay.  Rows without an id are all
-    kept and never enter the shuffle on ``flight_id``, so a flood of null ids
-    cannot pile up in one task.  NaN CO2 becomes null.
+    kept.  NaN CO2 becomes null.
+
+    Ids that several files hold are found from narrow columns; these few are
+    sent to the rows, which are not shuffled themselves.
     """
     deliveries = bounded_broadcast(file_deliveries(arrivals))
     rows = (with_batch_month(flights)
             .join(deliveries, F.col("source_file") == F.col("file_name"), "left")
             .drop("file_name"))
     rank = F.struct(F.col("delivered_at"), F.col("source_file"))
-    keyed = rows.where(F.col("flight_id").isNotNull())
-    latest = keyed.withColumn("_best", F.max(rank).over(Window.partitionBy("flight_id")))
-    kept = latest.where(rank.eqNullSafe(F.col("_best")))
-    unkeyed = rows.where(F.col("flight_id").isNull())
-    out = ["batch_month", *RAW_FLIGHT_COLUMNS]
-    return (kept.select(*out).unionByName(unkeyed.select(*out))
-            .withColumn("co2_emission", nan_to_null(F.col("co2_emission"))))
+    contested = (rows.where(F.col("flight_id").isNotNull()).groupBy(F.col("flight_id").alias("_id"))
+                 .agg(F.max(rank).alias("_best"), F.min(rank).alias("_least")).where(~F.col("_best").eqNullSafe(F.col("_least"))))
+    kept = rows.join(bounded_broadcast(contested.drop("_least")), F.col("flight_id") == F.col("_id"), "left").where(
+        F.col("_id").isNull() | rank.eqNullSafe(F.col("_best")))
+    return kept.select("batch_month", *RAW_FLIGHT_COLUMNS).withColumn("co2_emission", nan_to_null(F.col("co2_emission")))
 
 
 def restatement_changes(flights: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcast.sources import schemas
-from trailcast.sources.tables import conform, require_columns
+from trailcast.sources.csv_records import read_columns
+from trailcast.sources.tables import conform
 
 # CSV header -> landed column name, as the monthly flight files deliver them.
 FLIGHT_HEADERS = {
@@ -27,6 +28,7 @@ FLIGHT_HEADERS = {
     "Take-off Time (UTC)": "takeoff_time",
     "CO2_emission": "co2_emission",
     "distance_flown_km": "distance_flown_km",
+    "remarks": "remarks",
 }
 
 # CSV header -> landed column name for the monthly aircraft snapshots.
@@ -72,30 +74,12 @@ TRAINING_HEADERS = {
 }
 
 
-def read_csv_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read headered CSV files as text columns plus the delivering file name.
-
-    ``enforceSchema`` is off so that a file whose header differs from the
-    first file's fails loudly instead of binding values by position.
-    """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    df = (spark.read
-          .option("header", True)
-          .option("escape", '"')
-          .option("multiLine", True)
-          .option("enforceSchema", False)
-          .option("mode", "FAILFAST")
-          .csv(paths))
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
-
-
-def map_headers(df: DataFrame, mapping: Mapping[str, str], what: str) -> DataFrame:
-    """Rename delivered headers to landed names; every mapped header is required."""
-    require_columns(df, list(mapping), what)
-    keep = [F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()]
-    if "source_file" in df.columns and "source_file" not in mapping.values():
-        keep.insert(0, F.col("source_file"))
-    return df.select(*keep)
+def _read(spark: SparkSession, paths: str | Sequence[str], headers: Mapping[str, str], table: str, what: str,
+          optional: Sequence[str] = ()) -> DataFrame:
+    """Files whose mapped headers are all required, but for the ``optional`` ones, as rows of a table."""
+    required = [h for h in headers if h not in optional]
+    text = read_columns(spark, paths, required, optional, what)
+    return _typed(text.select("source_file", *[F.col(f"`{h}`").alias(c) for h, c in headers.items()]), table)
 
 
 def _typed(df: DataFrame, table: str) -> DataFrame:
@@ -109,13 +93,13 @@ def _typed(df: DataFrame, table: str) -> DataFrame:
 
 
 def read_flight_csv(spark: SparkSession, paths, headers: Mapping[str, str] = FLIGHT_HEADERS) -> DataFrame:
-    """Monthly flight files as ``flight_records`` rows."""
-    return _typed(map_headers(read_csv_text(spark, paths), headers, "flight file"), "flight_records")
+    """Monthly flight files as ``flight_records`` rows; notes are optional."""
+    return _read(spark, paths, headers, "flight_records", "flight file", ["remarks"])
 
 
 def read_aircraft_csv(spark: SparkSession, paths, headers: Mapping[str, str] = AIRCRAFT_HEADERS) -> DataFrame:
     """Monthly aircraft snapshot files as ``aircraft_catalog`` rows."""
-    return _typed(map_headers(read_csv_text(spark, paths), headers, "aircraft file"), "aircraft_catalog")
+    return _read(spark, paths, headers, "aircraft_catalog", "aircraft file")
 
 
 def read_airport_csv(spark: SparkSession, paths, headers: Mapping[str, str] = AIRPORT_HEADERS) -> DataFrame:
@@ -124,13 +108,9 @@ def read_airport_csv(spark: SparkSession, paths, headers: Mapping[str, str] = AI
     Only the two code columns are required; other registry fields are
     optional descriptive data.
     """
-    df = read_csv_text(spark, paths)
-    require_columns(df, ["iata_code", "icao_code"], "airport file")
-    present = {src: dst for src, dst in headers.items() if src in df.columns}
-    return _typed(df.select(*[F.col(f"`{s}`").alias(d) for s, d in present.items()]), "airport_registry")
+    return _read(spark, paths, headers, "airport_registry", "airport file", [h for h in headers if h not in ("iata_code", "icao_code")])
 
 
 def read_training_csv(spark: SparkSession, paths, headers: Mapping[str, str] = TRAINING_HEADERS) -> DataFrame:
     """The labelled training extract as ``training_flights`` rows."""
-    df = map_headers(read_csv_text(spark, paths), headers, "training file").drop("source_file")
-    return _typed(df, "training_flights")
+    return _read(spark, paths, headers, "training_flights", "training file")

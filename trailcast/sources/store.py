@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +36,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read_start(self, name: str, size: int) -> bytes:
+        """The first bytes of a file."""
+        stream = self._store.open(self._file(name))
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def add_text(self, name: str, text: str) -> bool:
         """Add a file in one step; False if there is one of that name already."""
         draft = self._file(f".{name}-{uuid.uuid4().hex}")
@@ -54,3 +63,18 @@ class Folder:
             return "absent"
         total = self._store.getContentSummary(self._at)
         return f"{total.getLength()}:{total.getFileCount()}:{self._store.getFileStatus(self._at).getModificationTime()}"
+
+
+def list_files(spark: SparkSession, paths: str | Sequence[str]) -> list[str]:
+    """Files at ``paths``, which can be files, folders or patterns; a path without any is an error."""
+    jvm, conf, found = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration(), []
+    for path in [paths] if isinstance(paths, str) else paths:
+        at = jvm.org.apache.hadoop.fs.Path(path)
+        store = at.getFileSystem(conf)
+        here = list(store.globStatus(at) or [])
+        if not here:
+            raise FileNotFoundError(path)
+        for status in here:
+            inside = store.listStatus(status.getPath()) if status.isDirectory() else [status]
+            found += [s.getPath().toString() for s in inside if not s.getPath().getName().startswith((".", "_"))]
+    return found
