@@ -9,8 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from trailcast.session import workspace
 
 
+#: Bytes of a batch that goes to Python; a task holds several copies of it.
+BATCH_BYTES = 8 << 20
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Make batches of texts so small that tasks side by side have room for them; this stays set for the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``documents`` table of a folder."""
+    small_batches(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
@@ -30,6 +40,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     executors see the files, so losing one of them loses nothing, and the
     shuffle files that led to them are no longer needed.
     """
+    small_batches(df.sparkSession)
     path, conf = shared_path(df.sparkSession, name), df.sparkSession.conf
     before = conf.get(_CLEANUP)
     conf.set(_CLEANUP, "true")
