@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailcast.llm import boilerplate, mixing, pieces, quality, simhash
-from trailcast.llm.storage import documents, materialize
+from trailcast.llm.storage import documents, materialize, small_batches
 
 
 #: Columns that the stages read or change.
@@ -22,6 +22,7 @@ USED = ("doc_id", "text", "lang", "source", "n_chars")
 
 def _change(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``change`` and keep the columns; those that no stage uses keep their values whatever their names."""
+    small_batches(docs.sparkSession)
     apart = [c if c in USED else f"other_{i}_" for i, c in enumerate(docs.columns)]
     return change(docs.toDF(*apart)).select(*apart).toDF(*docs.columns)
 
@@ -63,6 +64,7 @@ def sample_towards_targets(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Piece ids of every remaining document."""
+    small_batches(spark)
     return pieces.encoded(docs, pieces.production_model())
 
 
