@@ -7,11 +7,14 @@ The four text features are categories encoded through a vocabulary.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailcast.functions import sql
 from trailcast.functions.calendar import calendar_parts, parse_flight_date, takeoff_hour
+from trailcast.functions.formats import date_by_format, hour_by_format
 from trailcast.functions.text import is_complete_number
 from trailcast.operators.enrich import ENRICH_FLIGHTS_SQL
 from trailcast.sources.tables import require_columns
@@ -38,6 +41,16 @@ def calendar_features(flights: DataFrame) -> DataFrame:
                           *calendar_parts(F.col("flight_date"), F.col("takeoff_time")))
 
 
+def calendar_features_by_format(flights: DataFrame, date_formats: Sequence[str], time_formats: Sequence[str]) -> DataFrame:
+    """Calendar features of every flight row by the first format that fits its date and its time, and these formats."""
+    rows = flights.select("source_file", "flight_id", "flight_date", "takeoff_time",
+                          date_by_format(F.col("flight_date"), date_formats).alias("d"), hour_by_format(F.col("takeoff_time"), time_formats).alias("t"))
+    day = F.col("d.value")
+    return rows.select("source_file", "flight_id", "flight_date", "takeoff_time", F.month(day).alias("month"), F.dayofmonth(day).alias("day"),
+                       F.weekday(day).alias("weekday"), F.col("t.value").alias("takeoff_hour"),
+                       F.col("d.format").alias("date_format"), F.col("t.format").alias("time_format"))
+
+
 def scoring_feature_rows(enriched: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Enriched flight rows under feature names, one per row, incomplete ones included."""
     return enriched.select(
@@ -113,9 +126,10 @@ def clean_training(training: DataFrame) -> DataFrame:
     return training.drop(*TRAINING_DROPPED).select(*TRAINING_KEPT).where(cond)
 
 
-def training_features(clean: DataFrame) -> DataFrame:
-    """Clean training rows as the eleven features plus the label, repeats kept."""
+def training_features(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean training rows as the eleven features plus the label, repeats kept; ``keep`` names further columns."""
     return clean.select(
+        *keep,
         F.col("aircraft").alias("aircraft_type"),
         "engine", "seats",
         F.col("origin_airport").alias("origin_icao"),
@@ -139,6 +153,33 @@ FROM flight_records
 """
 
 
+def _by_format_sql(cases: dict[str, str], value: str) -> str:
+    """First format whose case gives a value."""
+    whens = " ".join(f"WHEN ({case}) IS NOT NULL THEN {value.format(case=case, name=name)}" for name, case in cases.items())
+    return f"CASE {whens} END"
+
+
+_DATE_CASES = {
+    "YYYY-MM-DD": sql.flight_date("flight_date"),
+    "DD/MM/YYYY": "CASE WHEN regexp_full_match(flight_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(flight_date, '%d/%m/%Y')::DATE END",
+}
+_TIME_CASES = {
+    name: f"CASE WHEN regexp_full_match(takeoff_time, '{match}') THEN try_cast({digits} AS INTEGER) END"
+    for name, match, digits in [
+        ("H:MM", "[0-9]:[0-5][0-9]", "takeoff_time[1:1]"),
+        ("HH:MM", "([01][0-9]|2[0-3]):[0-5][0-9]", "takeoff_time[1:2]"),
+        ("HH:MM:SS", "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]", "takeoff_time[1:2]"),
+        ("HHMM", "([01][0-9]|2[0-3])[0-5][0-9]", "takeoff_time[1:2]")]}
+
+CALENDAR_FEATURES_BY_FORMAT_SQL = f"""
+WITH f AS (SELECT *, {_by_format_sql(_DATE_CASES, "({case})")} AS d FROM flight_records)
+SELECT source_file, flight_id, flight_date, takeoff_time, CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       CAST(isodow(d) - 1 AS INTEGER) AS weekday, {_by_format_sql(_TIME_CASES, "({case})")} AS takeoff_hour,
+       {_by_format_sql(_DATE_CASES, "'{name}'")} AS date_format, {_by_format_sql(_TIME_CASES, "'{name}'")} AS time_format
+FROM f
+"""
+
+
 def feature_rows_sql(enriched_sql: str) -> str:
     return f"""
 SELECT batch_month, flight_id, aircraft_df_type AS aircraft_type, engine_model AS engine,

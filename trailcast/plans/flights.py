@@ -132,6 +132,16 @@ def calendar_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ft.calendar_features(context(spark, tables_dir).table("flight_records"))
 
 
+#: Formats that flight files use.
+DATE_FORMATS, TIME_FORMATS = ["YYYY-MM-DD", "DD/MM/YYYY"], ["H:MM", "HH:MM", "HH:MM:SS", "HHMM"]
+
+
+def calendar_features_by_format(spark: SparkSession, tables_dir: str, date_formats: list[str] = DATE_FORMATS,
+                                time_formats: list[str] = TIME_FORMATS) -> DataFrame:
+    """Calendar features of every flight row from dates and times in several formats, and the formats used."""
+    return ft.calendar_features_by_format(context(spark, tables_dir).table("flight_records"), date_formats, time_formats)
+
+
 def flight_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct complete eleven-feature rows per batch month."""
     return ft.flight_features(enriched_rows(context(spark, tables_dir)))

@@ -322,6 +322,20 @@ def feature_drift_psi(spark: SparkSession, tables_dir: str) -> DataFrame:
     return population_stability(reference, current, PSI_FEATURES)
 
 
+#: Features whose drift is watched: all but the month, since a batch holds mostly one calendar month.
+WATCHED_FEATURES = [f for f in PSI_FEATURES if f != "month"]
+
+
+def model_drift_alerts(spark: SparkSession, tables_dir: str, psi_limit: float = 0.2, share_limit: float = 0.03) -> DataFrame:
+    """Batch months whose features, or share of very high predictions, have drifted beyond a limit from the training data."""
+    nothing = F.lit(None).cast("double")
+    features = feature_drift_psi(spark, tables_dir).where(F.col("feature").isin(WATCHED_FEATURES) & (F.col("psi") > psi_limit)).select(
+        "batch_month", F.col("feature").alias("measure"), "psi", nothing.alias("share_above"), F.lit(psi_limit).alias("threshold"))
+    predictions = prediction_drift_by_month(spark, tables_dir).where(F.col("share_above") > share_limit).select(
+        "batch_month", F.lit("prediction").alias("measure"), nothing.alias("psi"), "share_above", F.lit(share_limit).alias("threshold"))
+    return features.unionByName(predictions)
+
+
 # ---- reference SQL ---------------------------------------------------------------------
 
 _RUN_DATE = "CAST(strptime(batch_month || '_01', '%Y_%m_%d') + INTERVAL 1 MONTH AS DATE)"
