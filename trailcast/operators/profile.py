@@ -107,21 +107,28 @@ def bandwidth(values: DataFrame) -> Column:
     return values.agg(F.stddev_samp("v") * F.pow(F.count("v").cast("double"), F.lit(-0.2))).scalar()
 
 
+#: Bandwidths beyond which a Gaussian kernel is zero in double precision.
+KERNEL_REACH = 39.0
+
+
 def kernel_density(values: DataFrame, start: Column, stop: Column, points: int, h: Column) -> DataFrame:
     """Gaussian kernel density of ``v`` at ``points`` equally spaced x values.
 
-    Every value emits its kernel at each grid point (a fixed number per
-    row) and the sums are aggregated per point with a partial aggregate, so
-    the shuffle carries ``points`` rows per task at most.
+    Every value emits its kernel at those grid points only that it reaches:
+    the more values, the narrower the kernel and the fewer the points.  The
+    sums are aggregated per point with a partial aggregate, so the shuffle
+    carries ``points`` rows per task at most.
     """
     step = (stop - start) / F.lit(float(points - 1))
-    norm = h * F.lit(math.sqrt(2 * math.pi))
-    k = F.explode(F.sequence(F.lit(1), F.lit(points))).alias("k")
+    first = F.greatest(F.ceil((F.col("v") - h * KERNEL_REACH - start) / step).cast("int") + 1, F.lit(1))
+    last = F.least(F.floor((F.col("v") + h * KERNEL_REACH - start) / step).cast("int") + 1, F.lit(points))
     x = start + (F.col("k") - 1) * step
     z = (x - F.col("v")) / h
-    return (values.where(h > 0).select("v", k)
-            .groupBy("k").agg(F.avg(F.exp(-(z * z) / 2) / norm).alias("density"))
-            .select(F.col("k").cast("int").alias("k"), x.alias("x"), "density"))
+    sums = (values.where(h > 0).select("v", F.explode(F.when(first <= last, F.sequence(first, last))).alias("k"))
+            .groupBy("k").agg(F.sum(F.exp(-(z * z) / 2)).alias("total")))
+    norm = h * F.lit(math.sqrt(2 * math.pi)) * values.agg(F.count("v")).scalar()
+    grid = values.sparkSession.range(1, points + 1).select(F.col("id").cast("int").alias("k")).where(h > 0)
+    return grid.join(F.broadcast(sums), "k", "left").select("k", x.alias("x"), (F.coalesce("total", F.lit(0.0)) / norm).alias("density"))
 
 
 def density(values: DataFrame, points: int = 200) -> DataFrame:
