@@ -3,13 +3,14 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import corpus, frame
 from trailcast.llm import boilerplate
 from trailcast.llm.boilerplate import remove_boilerplate
-from trailcast.llm.mixing import PRODUCTION_BUDGET, mix_to_targets, mixed
+from trailcast.llm.mixing import PRODUCTION_BUDGET, mix_to_targets, mixed, rake
 from trailcast.llm.quality import QualityModel, assess, fit_quality_model
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -140,6 +141,26 @@ def test_small_categories_are_repeated_to_meet_the_targets(spark):
     assert sorted(map(tuple, copies)) == [(False, 1), (True, 2), (True, 3)]
 
 
+def test_repeats_are_limited_and_others_fill_the_gap(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 20 == 0, "rare").otherwise("web").alias("source"),
+                                      F.when(F.col("id") % 3 == 0, "fr").otherwise("en").alias("lang"), F.lit(5).alias("tokens"))
+    targets = {"source": {"rare": 1, "web": 3}, "lang": {"fr": 1, "en": 1}}
+    found = mix_to_targets(docs, targets, "tokens", ["doc_id"], budget=0.5, max_copies=2)
+    shares = {r[0]: r[1] / 20_000 for r in found.groupBy("source").agg(F.sum("copies")).collect()}
+    assert shares == pytest.approx({"rare": 0.1, "web": 0.4}, abs=0.01) and found.agg(F.max("copies")).first()[0] == 2
+    assert found.groupBy("lang").agg(F.sum("copies") / 20_000).where("abs(`(sum(copies) / 20000)` - 0.25) > 0.02").count() == 0
+
+
+def test_fitting_keeps_to_its_limits():
+    rng = np.random.default_rng(1)
+    cube, total = rng.integers(1, 100, (4, 3, 2)).astype(float), 0.5
+    limit = 3 * cube / (total * cube.sum())
+    targets = [np.array([0.7, 0.1, 0.1, 0.1]), np.full(3, 1 / 3), np.array([0.4, 0.6])]
+    fitted = rake(cube, targets, limit)
+    assert (fitted <= limit + 1e-12).all() and fitted.sum() == pytest.approx(1, abs=1e-6)
+    assert fitted.sum(axis=(0, 1)) == pytest.approx(targets[2], abs=1e-6)
+
+
 def test_mixing_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, None), (None, "a", 0), (3, "a", 5), (3, "a", 5)], "doc_id long, source string, tokens long")
     found = mix_to_targets(docs, {"source": 0.5}, "tokens", ["doc_id"]).collect()

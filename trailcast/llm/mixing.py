@@ -21,6 +21,8 @@ TOPICS = {
 PRODUCTION_FLATTENING = {"source": 0.7, "lang": 0.8, "topic": 1.0}
 #: Tokens to sample, as a share of all tokens.
 PRODUCTION_BUDGET = 0.75
+#: A document is taken so often at most, since further repeats teach a model little.
+PRODUCTION_COPIES = 4
 
 
 def topic_of(text: Column, rules: dict[str, str] = TOPICS) -> Column:
@@ -28,20 +30,29 @@ def topic_of(text: Column, rules: dict[str, str] = TOPICS) -> Column:
     return F.coalesce(*[F.when(text.rlike(pattern), F.lit(name)) for name, pattern in rules.items()], F.lit("general"))
 
 
-def rake(tokens: np.ndarray, targets: list[np.ndarray], tolerance: float = 1e-9, rounds: int = 1000) -> np.ndarray:
+def within_reach(target: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Shares of ``most`` at most; what some categories fall short of their target goes to the others in proportion."""
+    given = np.minimum(target, most)
+    while (short := 1 - given.sum()) > 1e-12 and (room := (given > 0) & (given < most)).any():
+        given = np.where(room, np.minimum(given * (1 + short / given[room].sum()), most), given)
+    return given
+
+
+def rake(tokens: np.ndarray, targets: list[np.ndarray], limit: np.ndarray | None = None, tolerance: float = 1e-9, rounds: int = 1000) -> np.ndarray:
     """Iterative proportional fitting: scale a token cube until each axis has its target shares.
 
-    Cells without tokens stay empty.  If they make the targets contradict each
+    Cells without tokens stay empty, and none exceeds its ``limit``.  If these make the targets contradict each
     other, the last rounds' compromise is returned.
     """
     fitted = tokens / tokens.sum()
+    limit = np.full_like(fitted, np.inf) if limit is None else limit
     for _ in range(rounds):
         off = 0.0
         for axis, target in enumerate(targets):
             others = tuple(a for a in range(fitted.ndim) if a != axis)
-            now = fitted.sum(axis=others)
+            now, target = fitted.sum(axis=others), within_reach(target, limit.sum(axis=others))
             off = max(off, float(np.abs(now - target).max()))
-            fitted = fitted * np.expand_dims(np.divide(target, now, out=np.zeros_like(now), where=now > 0), others)
+            fitted = np.minimum(fitted * np.expand_dims(np.divide(target, now, out=np.zeros_like(now), where=now > 0), others), limit)
         if off < tolerance:
             break
     return fitted
@@ -58,14 +69,15 @@ def _target(values: list, shares: np.ndarray, wanted: dict | float) -> np.ndarra
 
 
 def mix_to_targets(docs: DataFrame, targets: dict[str, dict | float], tokens: str, key: list[str], seed: int = 0,
-                   budget: float | None = None) -> DataFrame:
+                   budget: float | None = None, max_copies: float = np.inf) -> DataFrame:
     """Add ``probability``, ``copies`` and ``sampled`` to every row so that sampled tokens meet the target shares.
 
     ``targets`` gives for each category column either shares by value (values
     left out get none) or a power that flattens the shares found.  ``budget``
     is the number of tokens to sample, as a share of all tokens.  Categories
     with fewer tokens than their part of it are repeated: each row is taken
-    ``copies`` times, as often as all need it and for some rows once more.
+    ``copies`` times, as often as all need it and for some rows once more, but
+    ``max_copies`` times at most; other categories then take a larger part.
     Rows without tokens are taken once at most.  Without a budget, as much is
     sampled as can be without repeats, which the rarest category may make very little.
 
@@ -88,9 +100,10 @@ def mix_to_targets(docs: DataFrame, targets: dict[str, dict | float], tokens: st
         for r in cells:
             cube[tuple(place[i][r[i]] for i in range(len(dims)))] = float(r["tokens"])
         shares = [cube.sum(axis=tuple(a for a in range(cube.ndim) if a != i)) / cube.sum() for i in range(cube.ndim)]
-        fitted = rake(cube, [_target(v, s, targets[d]) for d, v, s in zip(dims, values, shares)])
+        limit = None if budget is None else np.where(cube > 0, cube, 0) * min(max_copies, 1e12) / (budget * cube.sum())
+        fitted = rake(cube, [_target(v, s, targets[d]) for d, v, s in zip(dims, values, shares)], limit)
         weight = np.divide(fitted, cube, out=np.zeros_like(cube), where=cube > 0)
-        weight *= 1 / weight.max() if budget is None else budget * cube.sum() / fitted.sum()
+        weight = np.minimum(weight * (1 / weight.max() if budget is None else budget * cube.sum() / fitted.sum()), max_copies)
         rows = [(*combo, float(w)) for combo, w in zip(itertools.product(*values), weight.ravel()) if w > 0]
     kinds = [docs.schema[d].dataType.simpleString() for d in dims]
     table = docs.sparkSession.createDataFrame(rows, ", ".join([*[f"c{i} {k}" for i, k in enumerate(kinds)], "weight double"]))
@@ -110,7 +123,7 @@ def mixed(docs: DataFrame) -> DataFrame:
     """
     counted = docs.withColumn("topic", topic_of(F.coalesce("text", F.lit("")))) \
         .withColumn("n_words", F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"))
-    return mix_to_targets(counted, PRODUCTION_FLATTENING, "n_words", ["doc_id"], budget=PRODUCTION_BUDGET)
+    return mix_to_targets(counted, PRODUCTION_FLATTENING, "n_words", ["doc_id"], budget=PRODUCTION_BUDGET, max_copies=PRODUCTION_COPIES)
 
 
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
