@@ -33,16 +33,16 @@ class BoostedTreeSettings:
     """Settings of the 50-tree model (squared error, seed 42).
 
     The label is heavy-tailed and mostly noise around a seasonal and
-    time-of-day signal, so the trees are regularised: a small step and at least
-    100 rows per leaf.  Unregularised deep trees chase the few huge values and
-    predict worse than the mean.  Every tree sees all rows.
+    time-of-day signal, so the trees are regularised: a small step, at least
+    100 rows per leaf, and four fifths of the rows for each tree.  Without these, trees chase
+    the few huge values and predict worse than the mean.
     """
     max_iter: int = 50
     max_depth: int = 5
     step_size: float = 0.02
     max_bins: int = 64
     min_instances_per_node: int = 100
-    subsampling_rate: float = 1.0
+    subsampling_rate: float = 0.8
     seed: int = 42
     extra: dict = field(default_factory=dict)
 

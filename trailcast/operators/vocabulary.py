@@ -10,6 +10,7 @@ check.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 from operator import and_
 
@@ -53,13 +54,14 @@ def _dropped(columns: list[str]) -> list[Column]:
 
 
 def known_category_features(features: DataFrame, vocab: DataFrame, columns: list[str] = CATEGORY_COLUMNS,
-                            dropped: Observation | str = "unknown_categories") -> DataFrame:
+                            dropped: Observation | None = None) -> DataFrame:
     """Rows whose category labels all occur in the vocabulary.
 
-    The others are counted as they pass by: ``dropped`` observes the number
-    for each column, and for ``any_column``, and has it after the first action.
+    The others are counted as they pass by, for each column and for
+    ``any_column``: ``dropped`` has the numbers after the first action, and
+    listeners get them under a name that begins with ``unknown_categories``.
     """
-    flagged = flag_known_labels(features, vocab, columns).observe(dropped, *_dropped(columns))
+    flagged = flag_known_labels(features, vocab, columns).observe(dropped or f"unknown_categories_{uuid.uuid4().hex}", *_dropped(columns))
     return flagged.where(all_known(columns)).select(*features.columns)
 
 

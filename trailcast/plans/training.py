@@ -120,7 +120,7 @@ def scored_test(ctx: JobContext) -> DataFrame:
     return md.predict(trained_model(ctx), test_side(ctx))
 
 
-def known_features(ctx: JobContext, features: DataFrame, dropped: Observation | str = "unknown_categories") -> DataFrame:
+def known_features(ctx: JobContext, features: DataFrame, dropped: Observation | None = None) -> DataFrame:
     return vc.known_category_features(features, vocabulary_table(ctx), dropped=dropped)
 
 
@@ -146,7 +146,7 @@ def fit_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vocabulary_table(context(spark, tables_dir))
 
 
-def known_category_features(spark: SparkSession, tables_dir: str, dropped: Observation | str = "unknown_categories") -> DataFrame:
+def known_category_features(spark: SparkSession, tables_dir: str, dropped: Observation | None = None) -> DataFrame:
     """Flight feature rows whose four categories are all in the training vocabulary; ``dropped`` counts the others by column."""
     ctx = context(spark, tables_dir)
     return known_features(ctx, ft.flight_features(enriched_rows(ctx)), dropped)
