@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from trailcast.functions.calendar import calendar_parts
+from trailcast.functions.calendar import calendar_parts, parse_flight_date
 from trailcast.functions.text import present_text
 from trailcast.operators import airports as ap
 from trailcast.operators import features as ft
@@ -167,3 +167,11 @@ def test_empty_batch_keeps_schema(spark):
     empty = spark.createDataFrame([], schema)
     out = ft.flight_features(empty)
     assert out.count() == 0 and out.columns == ft.FEATURE_KEY
+
+
+def test_dates_are_cast_and_named_days_only(spark):
+    day = parse_flight_date(F.col("d"))
+    assert "to_date" not in str(day)  # a date format takes several times as long
+    texts = ["0001-01-01", "1582-10-10", "1900-02-29", "2000-02-29", "2024-13-01", "2024-1-1", "2024-01-01\n", "9999-12-31"]
+    got = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "d string").select(day.cast("string")).collect()]
+    assert got == ["0001-01-01", "1582-10-10", None, "2000-02-29", None, None, None, "9999-12-31"]
