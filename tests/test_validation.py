@@ -1,5 +1,7 @@
 """Saved models against the ones in memory, and out-of-fold predictions."""
 
+import threading
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
@@ -30,3 +32,12 @@ def test_saved_model_is_compared_with_the_one_in_memory(spark):
     assert both.where("not (prediction_before <=> prediction_after)").count() == 0
     saved = pt.trained_model(ctx).stages[0].labelsArray  # shorter lists are filled up with nulls
     assert vc.vocabulary_labels(pt.vocabulary_table(ctx)) == [[label for label in a if label is not None] for a in saved]
+
+
+def test_trees_do_not_keep_the_node_of_every_row():
+    assert not md.BoostedTreeSettings().estimator().getCacheNodeIds()
+
+
+def test_fits_on_few_parts_run_at_the_same_time(spark):
+    both = threading.Barrier(2, timeout=30)
+    assert sr.side_by_side(spark.range(10).coalesce(1), lambda i: (both.wait(), i)[1], [5, 6]) == [5, 6]
