@@ -3,6 +3,7 @@
 import glob
 import os
 import random
+import tracemalloc
 from functools import reduce
 
 import numpy as np
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.rows import corpus, frame
 from trailcast.llm import token_records
-from trailcast.llm.pieces import NONE, PieceCodec, boundary_scores, decode_pieces, encode_pieces, max_plus, production_model
+from trailcast.llm.pieces import NONE, PieceCodec, boundary_scores, decode_pieces, encode_pieces, id_column, max_plus, production_model
 from trailcast.llm.storage import shared_path
 from trailcast.llm.token_records import production_tokenizer, read_token_records, write_token_records
 
@@ -88,3 +89,16 @@ def test_blocks_reach_the_same_scores_as_the_whole():
 
 def test_no_rows(spark):
     assert encode_pieces(frame(spark, []), production_model()).count() == 0
+
+
+def test_piece_ids_are_packed_text_by_text():
+    lists = [[], [5], [], *[[i + 300 for i in range(n)] for n in (3, 40)]]
+    assert id_column(iter(lists)).to_pylist() == lists and id_column([]).to_pylist() == []
+    tracemalloc.start()
+    try:
+        column = id_column(list(range(1000 * k, 1000 * k + 10_000)) for k in range(100))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(column.flatten()) == 1_000_000
+    assert peak < 12_000_000  # as Python numbers they take 40 MB

@@ -16,7 +16,8 @@ piece before it and so on, in chunks as in whole texts.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -92,6 +93,10 @@ class PieceCodec:
     def encode_prepared(self, texts: list[str]) -> list[list[int]]:
         return self._library.encode(texts, num_threads=1)
 
+    def encode(self, text: str | None) -> list[int]:
+        """Ids of a whole text."""
+        return self._library.encode(self.prepare(text or ""))
+
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded; a visible blank of the text itself comes back as a blank."""
         raw = b"".join(map(self._bytes.__getitem__, ids))
@@ -175,6 +180,19 @@ class PieceCodec:
         return head + self.encode_prepared([body[first:last]])[0] + tail
 
 
+def id_column(lists: Iterable[list[int]]) -> pa.ListArray:
+    """Lists of ids as an Arrow column.
+
+    Ids take ten times the room as Python numbers, so they are packed list by
+    list: if ``lists`` makes them one after the other, only one is held that way.
+    """
+    ids, ends = array("i"), [0]
+    for found in lists:
+        ids.fromlist(found)
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, dtype=np.int32)))
+
+
 def _at(entry: int) -> list[int]:
     return [NONE] * entry + [0]
 
@@ -216,8 +234,8 @@ def _encode_giants(giants: DataFrame, model, chunk: int, block: int) -> DataFram
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             call = getattr(_codec(model.value), method)
             for batch in bounded_slices(batches, "body"):
-                found = [call(*r) for r in zip(*(batch.column(a).to_pylist() for a in arguments))]
-                values = pa.array([f.tobytes() if isinstance(f, np.ndarray) else f for f in found], kind)
+                found = (call(*r) for r in zip(*(batch.column(a).to_pylist() for a in arguments)))
+                values = pa.array([f.tobytes() for f in found], kind) if pa.types.is_binary(kind) else id_column(found)
                 yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("text_key", "at", "block")), values], ["text_key", "at", "block", into])
 
         return rows.mapInArrow(run, f"text_key string, at int, block int, {schema}")
@@ -273,8 +291,8 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str =
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in bounded_slices(batches, text):
-            ids = codec.encode_prepared([codec.prepare(t or "") for t in batch.column(text).to_pylist()])
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32()))], schema.names)
+            ids = id_column(codec.encode(t.as_py()) for t in batch.column(text))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids], schema.names)
 
     whole = docs.where(~giant).mapInArrow(run, schema)
     prepared = F.concat(F.lit(BLANK), F.replace(F.col(text), F.lit(" "), F.lit(BLANK)))
